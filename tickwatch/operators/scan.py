@@ -395,7 +395,7 @@ class MonitorScan:
         names = {"_o": lay.order, "_k": lay.key, "_e": lay.entity, "_t": lay.time, "_p": lay.price}
         out = []
         for c in cols:
-            if c == "_scope":
+            if isinstance(c, str) and c == "_scope":
                 out.extend(self._scope_columns())
             elif isinstance(c, str) and c in names:
                 out.append(F.col(c).alias(names[c]))
