@@ -29,13 +29,14 @@ def deviation(prev: float, cur: float):
 
 
 def run(ticks, specs, *, clock="global", time_unit="seconds", key=lambda t: t[1], scope=lambda t: 0,
-        validate=True):
+        validate=True, with_scope=False):
     """Process ``ticks`` (seq, entity, price, time, ...) in seq order.
 
     ``specs`` are (windowtime, tolerance, grace_minutes). Returns a dict with
     ``flags`` {seq: isduplicate}, ``averages`` [(seq, e, w, ws, avg)],
     ``deviations`` [(seq, e, w, prev, avg, dev)], ``alarms`` [(seq, e, w, dev)]
-    and ``dropped`` [(seq, e, w, t, ws, clock)].
+    and ``dropped`` [(seq, e, w, t, ws, clock)]; with ``with_scope`` every
+    average and alarm row starts with its scope.
     """
     seen = set()
     rows = []
@@ -73,7 +74,7 @@ def run(ticks, specs, *, clock="global", time_unit="seconds", key=lambda t: t[1]
             cnt, tot = cnt + 1, tot + Decimal(repr(p))
             windows[(s, e, w, ws)] = (cnt, tot)
             avg = float(tot) / cnt
-            out["averages"].append((seq, e, w, ws, avg))
+            out["averages"].append(((s,) if with_scope else ()) + (seq, e, w, ws, avg))
             prev = last_avg.get((s, e, w))
             last_avg[(s, e, w)] = avg
             if prev is None:
@@ -81,5 +82,5 @@ def run(ticks, specs, *, clock="global", time_unit="seconds", key=lambda t: t[1]
             dev = deviation(prev, avg)
             out["deviations"].append((seq, e, w, prev, avg, dev))
             if dev is not None and not math.isnan(dev) and dev >= tol:
-                out["alarms"].append((seq, e, w, dev))
+                out["alarms"].append(((s,) if with_scope else ()) + (seq, e, w, dev))
     return out

@@ -98,6 +98,7 @@ class MonitorScan:
         state: ScanState | None = None,
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         min_buckets: int | None = None,
+        partitions: int | None = None,
         price_scale: int = 9,
     ):
         if clock not in ("global", "entity"):
@@ -114,9 +115,13 @@ class MonitorScan:
         self.clock = clock
         self.time_unit = time_unit
         self.state = state
+        self._materialized = False
         self.rows_per_bucket = rows_per_bucket
         spark = ticks.sparkSession
-        self.min_buckets = min_buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Ticks and carry rows are hash-partitioned by (scope, bucket) into this
+        # many partitions, once; every later window reuses that partitioning.
+        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.min_buckets = min_buckets or 2 * self.partitions
         # Prices up to 10^11 and sums up to 10^21, exact at ``price_scale`` decimals.
         self.price_type = T.DecimalType(price_scale + 11, price_scale)
         self.sum_type = T.DecimalType(price_scale + 21, price_scale)
@@ -235,7 +240,7 @@ class MonitorScan:
                 "c_last", "c_kmax", "c_clock",
             )
         )
-        rows = ticks.unionByName(carry)
+        rows = ticks.unionByName(carry).repartition(self.partitions, "_scope", "_b")
         in_bucket = Window.partitionBy("_scope", "_b").orderBy("_kind", "_o")
         rows = rows.select(
             "*",
@@ -258,7 +263,24 @@ class MonitorScan:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.flagged.where(~F.col("isduplicate"))
+        acc = self.flagged.where(~F.col("isduplicate"))
+        if self._materialized:
+            # A checkpoint forgets how its rows were partitioned; restore the
+            # (scope, bucket) partitioning once, before the fan-out triples the rows.
+            acc = acc.repartition(self.partitions, "_scope", "_b")
+        return acc
+
+    def materialize(self) -> "MonitorScan":
+        """Checkpoint the first pass (flags and clocks of every valid tick).
+
+        The summaries and the second pass then read the checkpoint instead of
+        recomputing the first pass, and the lineage of everything after it
+        starts there. Call before using any later output.
+        """
+        if not self._materialized:
+            self.__dict__["flagged"] = self.flagged.checkpoint()
+            self._materialized = True
+        return self
 
     # ------------------------------------------------- fan-out and grace rule
 
@@ -369,7 +391,10 @@ class MonitorScan:
                 "_e", _null("long").alias("_t"), "windowtime", "window_start", _null("double").alias("tolerance"),
                 _null(self.price_type.simpleString()).alias("_pd"), "c_cnt", "c_sum", "c_prev",
             )
+            .repartition(self.partitions, "_scope", "_b")
         )
+        # The ticks keep the (scope, bucket) partitioning of the first pass, so
+        # with the carry rows partitioned the same way no tick row moves again.
         rows = ticks.unionByName(carry)
         in_window = (Window.partitionBy("_scope", "_b", "_e", "windowtime", "window_start")
                      .orderBy("_kind", "_o").rowsBetween(UNBOUNDED, 0))

@@ -49,7 +49,7 @@ def backfill_state(spark: SparkSession, base_dir: str, day: dt.date, specs: Sequ
                    state_root: str, **options) -> str:
     """Save the state after all ticks polled before ``day`` as the previous day's state."""
     ticks = ticks_polled_before(read_table(spark, base_dir, "price_ticks"), day)
-    scan = MonitorScan(valid_ticks(ticks), specs, TickLayout(), **options)
+    scan = MonitorScan(valid_ticks(ticks), specs, TickLayout(), **options).materialize()
     path = state_path(state_root, day - dt.timedelta(days=1))
     scan.final_state().write(path)
     return path
@@ -64,9 +64,8 @@ def run_day(spark: SparkSession, base_dir: str, day: dt.date, specs: Sequence[Wi
     """
     previous = ScanState.read(spark, state_path(state_root, day - dt.timedelta(days=1)))
     ticks = ticks_polled_on(read_table(spark, base_dir, "price_ticks"), day)
-    scan = MonitorScan(valid_ticks(ticks), specs, TickLayout(), state=previous, **options)
-    updates = scan.updates.checkpoint()
+    scan = MonitorScan(valid_ticks(ticks), specs, TickLayout(), state=previous, **options).materialize()
     out = f"{out_root}/day={day.isoformat()}"
-    scan._out(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"]).write.mode("overwrite").parquet(out)
+    scan.alarm_rows().write.mode("overwrite").parquet(out)
     scan.final_state().write(state_path(state_root, day))
     return out

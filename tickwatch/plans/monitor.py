@@ -159,12 +159,17 @@ def run_monitor_job(spark: SparkSession, base_dir: str, out_dir: str, **options)
     out = MonitorOutputs(*(f"{out_dir}/{n}" for n in ("rejects", "dedup", "store", "averages", "alarms")))
     ticks = read_table(spark, base_dir, "price_ticks")
     invalid_ticks(ticks).write.mode("overwrite").parquet(out.rejects)
-    scan = monitor_scan(spark, base_dir, ticks=ticks, **options)
+    scan = monitor_scan(spark, base_dir, ticks=ticks, **options).materialize()
     accepted_ticks(scan).write.mode("overwrite").parquet(out.dedup)
     latest_tick(scan).write.mode("overwrite").parquet(out.store)
-    updates = scan.updates.checkpoint()
-    (scan._out(updates, ["_o", "_e", "windowtime", "window_start", "stockpriceavg"])
-     .write.mode("overwrite").partitionBy("windowtime").parquet(out.averages))
-    (scan._out(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"])
-     .write.mode("overwrite").parquet(out.alarms))
+    # Both outputs come from one computation of the updates; a lost block is
+    # recomputed from the checkpointed first pass.
+    updates = scan.updates.persist()
+    try:
+        (scan._out(updates, ["_o", "_e", "windowtime", "window_start", "stockpriceavg"])
+         .write.mode("overwrite").partitionBy("windowtime").parquet(out.averages))
+        (scan._out(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"])
+         .write.mode("overwrite").parquet(out.alarms))
+    finally:
+        updates.unpersist()
     return out

@@ -207,7 +207,7 @@ def alarm_episodes(scan: MonitorScan) -> DataFrame:
     carried across them, so a hot series is never one task.
     """
     rows = scan.updates.where(F.col("previousavg").isNotNull()).select(
-        "_scope", "_b", "_o", "_e", "windowtime", "deviation", "alarm")
+        "_scope", "_b", "_o", "_e", "windowtime", "deviation", "alarm").checkpoint()
     breaker = F.when(~F.col("alarm"), F.col("_o"))
     per_bucket = rows.groupBy("_scope", "_b", "_e", "windowtime").agg(F.max(breaker).alias("_bmax"))
     prior = Window.partitionBy("_scope", "_e", "windowtime").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -254,8 +254,12 @@ def defined_deviations(scan: MonitorScan) -> DataFrame:
 
 
 def tolerance_calibration(scan: MonitorScan, q: float = 0.99) -> DataFrame:
-    """Per size: the nearest-rank q-quantile of deviations and the alarms at it and now."""
-    devs = defined_deviations(scan)
+    """Per size: the nearest-rank q-quantile of deviations and the alarms at it and now.
+
+    The deviations are read three times (histogram, rank bucket, counts), so
+    their narrow projection is checkpointed once.
+    """
+    devs = defined_deviations(scan).select("windowtime", "deviation", "tolerance", "alarm").checkpoint()
     p = nearest_rank(devs, ["windowtime"], "deviation", q).select("windowtime", "n", F.col("value").alias("p99"))
     counts = devs.join(F.broadcast(p), "windowtime").groupBy("windowtime").agg(
         F.sum((F.col("deviation") >= F.col("p99")).cast("long")).alias("alarms_at_p99"),
