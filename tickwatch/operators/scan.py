@@ -220,7 +220,8 @@ class MonitorScan:
     def flagged(self) -> DataFrame:
         """Every distinct valid tick with its duplicate flag and clocks.
 
-        Columns: _scope, _b, _o, _k, _e, _t, _p, extras, isduplicate, clock
+        Columns: _scope, _b, _o, _k, _e, _t, _p, extras, prev_t (time of the
+        key's previous valid tick, null for its first), isduplicate, clock
         (largest time of the scope so far, this tick included), kclock (the
         same for the tick's key) and kmax_before (largest earlier time of the
         key, null for its first tick).
@@ -254,7 +255,7 @@ class MonitorScan:
             F.max(F.coalesce("_t", "c_kmax")).over(by_key.rowsBetween(UNBOUNDED, -1)).alias("kmax_before"),
         ).where(F.col("_kind") == TICK)
         return rows.select(
-            "_scope", "_b", "_o", "_k", "_e", "_t", "_p", *extras,
+            "_scope", "_b", "_o", "_k", "_e", "_t", "_p", *extras, "prev_t",
             F.coalesce(F.col("_t") == F.col("prev_t"), F.lit(False)).alias("isduplicate"),
             "clock",
             F.greatest("kmax_before", "_t").alias("kclock"),

@@ -257,13 +257,33 @@ FROM g CROSS JOIN p
 LEFT JOIN cur ON cur.group_id = g.group_id AND cur.kpartition = p.kpartition
 LEFT JOIN e ON e.kpartition = p.kpartition"""
 DEDUP_STORE_COMPACTION_SQL = """WITH newest AS (
-  SELECT msg_key, max(store_offset) AS store_offset,
-    arg_max(entityname, store_offset) AS entityname, arg_max(currentstockprice, store_offset) AS currentstockprice,
-    arg_max(lastupdatedate, store_offset) AS lastupdatedate,
-    arg_max(entityname IS NULL, store_offset) AS deleted
-  FROM dedup_store GROUP BY msg_key
+  SELECT * FROM dedup_store
+  QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY store_offset DESC) = 1
 )
-SELECT msg_key, store_offset, entityname, currentstockprice, lastupdatedate FROM newest WHERE NOT deleted"""
+SELECT msg_key, store_offset, entityname, currentstockprice, lastupdatedate FROM newest
+WHERE entityname IS NOT NULL"""
+
+TICK_SCAN_SQL = "SELECT seq, entityname, currentstockprice, lastupdatedate FROM price_ticks"
+EVENT_TIME_SQL = """SELECT seq, entityname, lastupdatedate, to_timestamp(lastupdatedate) AS event_time
+FROM price_ticks
+WHERE entityname IS NOT NULL AND currentstockprice IS NOT NULL AND lastupdatedate IS NOT NULL
+  AND NOT isnan(currentstockprice) AND lastupdatedate > 0 AND lastupdatedate < 10000000000"""
+LAST_TICK_LEFT_JOIN_SQL = f"""WITH {_VALID}
+SELECT seq, entityname, lastupdatedate,
+  lag(lastupdatedate) OVER (PARTITION BY entityname ORDER BY seq) AS previous_lastupdatedate
+FROM valid"""
+TUMBLING_WINDOW_SQL = _GLOBAL + """SELECT seq, entityname, windowtime, lastupdatedate, window_start,
+  window_start + 60 * windowtime AS window_end FROM fan"""
+GRACE_FILTER_SQL = _GLOBAL + "SELECT seq, entityname, windowtime, window_start, clk AS clock FROM counted"
+PREVIOUS_AVERAGE_JOIN_SQL = _GLOBAL + """SELECT seq, entityname, windowtime, stockpriceavg, prev AS previousavg
+FROM devs WHERE prev IS NOT NULL"""
+WATCHLIST_LOOKUP_SQL = f"""SELECT q.snapshot_id, q.symbol, w.entityname, q.fetched_at
+FROM quote_snapshots q JOIN watchlist w ON q.symbol = w.symbol
+WHERE w.active AND {_GOOD_FETCH.replace("price", "q.price")}"""
+QUOTE_TO_TICK_SQL = f"""SELECT q.snapshot_id, w.entityname, q.price.regularMarketPrice AS currentstockprice,
+  q.price.regularMarketTime AS lastupdatedate
+FROM quote_snapshots q JOIN watchlist w ON q.symbol = w.symbol
+WHERE w.active AND {_GOOD_FETCH.replace("price", "q.price")}"""
 
 # Query name -> SQL. Stream queries end with exactly the rows of their batch
 # counterparts, so they share the same SQL.
@@ -309,7 +329,24 @@ ORACLES = {
     "message_replay_check": MESSAGE_REPLAY_CHECK_SQL,
     "consumer_resume_positions": CONSUMER_RESUME_POSITIONS_SQL,
     "dedup_store_compaction": DEDUP_STORE_COMPACTION_SQL,
+    "tick_scan": TICK_SCAN_SQL,
+    "event_time": EVENT_TIME_SQL,
+    "consecutive_dedup": DEDUP_STAGE_SQL,
+    "dedup_stage": DEDUP_STAGE_SQL,
+    "last_tick_left_join": LAST_TICK_LEFT_JOIN_SQL,
+    "tumbling_window": TUMBLING_WINDOW_SQL,
+    "grace_filter": GRACE_FILTER_SQL,
+    "running_average": AVERAGE_UPDATES_SQL,
+    "multi_window_union": AVERAGE_UPDATES_SQL,
+    "averages_sink": AVERAGE_UPDATES_SQL,
+    "previous_average_join": PREVIOUS_AVERAGE_JOIN_SQL,
+    "tolerance_alarm": ALARMS_SQL,
+    "alarms_sink": ALARMS_SQL,
+    "alarm_pipeline": ALARMS_SQL,
+    "watchlist_lookup": WATCHLIST_LOOKUP_SQL,
+    "quote_to_tick": QUOTE_TO_TICK_SQL,
     "stream_alarm_job": ALARMS_SQL,
+    "stream_alarms": ALARMS_SQL,
     "stream_alarm_job_entity_clock": ALARMS_ENTITY_CLOCK_SQL,
     "stream_dedup": DEDUP_STAGE_SQL,
     "stream_running_average": AVERAGE_UPDATES_SQL,

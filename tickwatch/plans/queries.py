@@ -323,3 +323,97 @@ def tolerance_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tolerance_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tolerance_what_if(_scan(spark, base_dir))
+
+
+# ------------------------------------------------------------ single stages
+
+def tick_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ticks as stored, in arrival order (``seq``)."""
+    return read_table(spark, base_dir, "price_ticks").select(*monitor.TICK_COLUMNS).orderBy("seq")
+
+
+def watchlist_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Good fetches of active watched symbols with the entity each symbol maps to."""
+    q = quotes.watched_quotes(read_table(spark, base_dir, "quote_snapshots"), read_table(spark, base_dir, "watchlist"))
+    return q.select("snapshot_id", "symbol", "entityname", "fetched_at")
+
+
+def quote_to_tick(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested quote snapshots flattened into ticks; failed fetches are skipped."""
+    return quotes.quote_ticks(read_table(spark, base_dir, "quote_snapshots"), read_table(spark, base_dir, "watchlist"))
+
+
+def keyed_json_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ticks as (key, value) JSON messages keyed by the JSON-quoted entity."""
+    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks"))
+    return messages.keyed_messages(ticks, ["entityname"], ["entityname", "currentstockprice", "lastupdatedate"])
+
+
+def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ticks with their quote time as a UTC timestamp."""
+    from tickwatch.functions.expressions import event_time as to_event_time
+
+    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks"))
+    return ticks.select("seq", "entityname", "lastupdatedate", to_event_time("lastupdatedate").alias("event_time"))
+
+
+def consecutive_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted ticks: valid ticks whose time differs from their entity's previous one."""
+    return monitor.accepted_ticks(_scan(spark, base_dir)).select(*DEDUP_COLUMNS)
+
+
+def last_tick_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid tick with the time of its entity's previous valid tick (null for the first)."""
+    scan = _scan(spark, base_dir)
+    return scan._out(scan.flagged, ["_o", "_k", "_t", F.col("prev_t").alias("previous_lastupdatedate")])
+
+
+def window_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted tick once per window size, keyed by (entity, size)."""
+    from tickwatch.functions.expressions import series_key as key
+
+    scan = _scan(spark, base_dir)
+    return scan._out(scan.fanned, ["_o", "_e", "windowtime", "tolerance", "_t"]).withColumn(
+        "series_key", key("entityname", "windowtime"))
+
+
+def tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted tick's epoch-aligned [start, end) window for every size."""
+    scan = _scan(spark, base_dir)
+    return scan._out(scan.fanned, ["_o", "_e", "windowtime", "_t", "window_start",
+                                   (F.col("window_start") + F.col("_size")).alias("window_end")])
+
+
+def grace_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(accepted tick, size) pairs the grace rule keeps, with the clock that judged them."""
+    scan = _scan(spark, base_dir)
+    return scan._out(scan.counted, ["_o", "_e", "windowtime", "window_start", F.col("_clk").alias("clock")])
+
+
+def running_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every running tumbling-window average update (lazy; nothing written)."""
+    return monitor.average_rows(_scan(spark, base_dir))
+
+
+def multi_window_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The averages of all window sizes in one output, one scan for all sizes."""
+    return monitor.average_rows(_scan(spark, base_dir))
+
+
+def previous_average_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average updates with the series' previous average; a series' first update has none."""
+    dev = monitor.deviation_rows(_scan(spark, base_dir))
+    return dev.select("seq", "entityname", "windowtime", "stockpriceavg", "previousavg")
+
+
+def tolerance_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deviations at or above their size's tolerance (lazy; nothing written)."""
+    return monitor.alarm_rows(_scan(spark, base_dir))
+
+
+def series_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average updates with their series key: the JSON-quoted entity then the size."""
+    from tickwatch.functions.expressions import series_key as key
+
+    avg = monitor.average_rows(_scan(spark, base_dir))
+    return avg.select("seq", "windowtime", key("entityname", "windowtime").alias("series_key"))

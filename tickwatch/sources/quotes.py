@@ -29,6 +29,15 @@ def watched_quotes(snapshots: DataFrame, watchlist: DataFrame) -> DataFrame:
     return snapshots.where(is_good_fetch()).join(active, "symbol", "inner")
 
 
+def quote_ticks(snapshots: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Good watched fetches flattened into typed ticks."""
+    return watched_quotes(snapshots, watchlist).select(
+        "snapshot_id", "entityname",
+        F.col("price.regularMarketPrice").alias("currentstockprice"),
+        F.col("price.regularMarketTime").alias("lastupdatedate"),
+    )
+
+
 def quote_messages(snapshots: DataFrame, watchlist: DataFrame) -> DataFrame:
     """(snapshot_id, msg_key, msg_value): one tick message per good watched fetch.
 
