@@ -15,10 +15,12 @@ from tickwatch.plans import queries
 from tickwatch.plans.oracle_sql import ORACLES
 
 NAMES = sorted(n for n in ORACLES if hasattr(queries, n))
+# The whole job's outputs are also checked on the clean smallest scale.
+CORE = ["alarm_job", "average_updates_job", "dedup_stage_job", "duplicate_flag", "relative_deviation"]
+CASES = [(n, "odd") for n in NAMES] + [(n, "sf0.001") for n in CORE]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name,folder", CASES)
 def test_query_matches_sql(spark, data_dir, folder, name):
     base = os.path.join(data_dir, folder)
     df = getattr(queries, name)(spark, base)

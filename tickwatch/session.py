@@ -35,13 +35,17 @@ def build_session(master: str = "local[*]", app_name: str = "tickwatch", shuffle
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only when it is unset (a
-    local session, as in tests) a fresh folder is created and registered.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session (as
+    in tests) may leave it unset; then a fresh folder is created and
+    registered. On a cluster a machine-local folder would not survive the
+    loss of an executor, so an unset setting is an error there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tickwatch-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
