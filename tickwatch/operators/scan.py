@@ -296,7 +296,7 @@ class MonitorScan:
             for s in self.specs
         ])
 
-    def _spec_value(self, windowtime: Column, field: str) -> Column:
+    def spec_value(self, windowtime: Column, field: str) -> Column:
         expr = None
         for s in self.specs:
             value = {"_size": s.size_units(self.time_unit), "_grace": s.grace_units(self.time_unit)}[field]
@@ -415,7 +415,7 @@ class MonitorScan:
 
     # ------------------------------------------------------- named outputs
 
-    def _out(self, df: DataFrame, cols: list) -> DataFrame:
+    def named(self, df: DataFrame, cols: list) -> DataFrame:
         """Select ``cols``, naming the internal columns after the layout."""
         lay = self.layout
         names = {"_o": lay.order, "_k": lay.key, "_e": lay.entity, "_t": lay.time, "_p": lay.price}
@@ -430,17 +430,17 @@ class MonitorScan:
         return df.select(*out)
 
     def average_rows(self) -> DataFrame:
-        return self._out(self.updates, ["_scope", "_o", "_e", "windowtime", "window_start", "stockpriceavg"])
+        return self.named(self.updates, ["_scope", "_o", "_e", "windowtime", "window_start", "stockpriceavg"])
 
     def deviation_rows(self) -> DataFrame:
-        return self._out(self.updates.where(F.col("previousavg").isNotNull()),
+        return self.named(self.updates.where(F.col("previousavg").isNotNull()),
                          ["_scope", "_o", "_e", "windowtime", "previousavg", "stockpriceavg", "deviation"])
 
     def alarm_rows(self) -> DataFrame:
-        return self._out(self.updates.where("alarm"), ["_scope", "_o", "_e", "windowtime", "deviation"])
+        return self.named(self.updates.where("alarm"), ["_scope", "_o", "_e", "windowtime", "deviation"])
 
     def dedup_rows(self) -> DataFrame:
-        return self._out(self.accepted, ["_scope", "_o", "_k", "_p", "_t", F.lit(False).alias("isduplicate")]
+        return self.named(self.accepted, ["_scope", "_o", "_k", "_p", "_t", F.lit(False).alias("isduplicate")]
                          + list(self.layout.extras))
 
     # ------------------------------------------------------------ end state
@@ -465,8 +465,8 @@ class MonitorScan:
         else:
             clocks = keys.select("_scope", F.col("_k").alias("_e"), F.col("kmax").alias("_clk"))
             windows = windows.join(clocks, ["_scope", "_e"])
-        size = self._spec_value(F.col("windowtime"), "_size")
-        grace = self._spec_value(F.col("windowtime"), "_grace")
+        size = self.spec_value(F.col("windowtime"), "_size")
+        grace = self.spec_value(F.col("windowtime"), "_grace")
         windows = windows.where(F.col("window_start") + size > F.col("_clk") - grace).drop("_clk")
         series = self._series_carry.groupBy("_scope", "_e", "windowtime").agg(
             F.max_by("avg_end", "_b").alias("last_avg")

@@ -67,7 +67,7 @@ def monitor_scan(
 def duplicate_flags(scan: MonitorScan) -> DataFrame:
     """Every valid tick with ``isduplicate``: its time repeats the time of its
     entity's previous valid tick (equivalently, of its last accepted tick)."""
-    return scan._out(scan.flagged, ["_o", "_k", "_p", "_t", "isduplicate"])
+    return scan.named(scan.flagged, ["_o", "_k", "_p", "_t", "isduplicate"])
 
 
 def accepted_ticks(scan: MonitorScan) -> DataFrame:
@@ -88,12 +88,12 @@ def alarm_rows(scan: MonitorScan) -> DataFrame:
 
 def grace_dropped(scan: MonitorScan) -> DataFrame:
     """(accepted tick, size) pairs that arrived after their window's grace period."""
-    return scan._out(scan.dropped, ["_o", "_e", "windowtime", "_t", "window_start", F.col("_clk").alias("clock")])
+    return scan.named(scan.dropped, ["_o", "_e", "windowtime", "_t", "window_start", F.col("_clk").alias("clock")])
 
 
 def window_count_sum(scan: MonitorScan) -> DataFrame:
     """Final count and price sum per (entity, size, window) over counted ticks."""
-    size = scan._spec_value(F.col("windowtime"), "_size")
+    size = scan.spec_value(F.col("windowtime"), "_size")
     return (
         scan.counted.groupBy("_e", "windowtime", "window_start")
         .agg(F.count(F.lit(1)).alias("tick_count"), F.sum("_pd").alias("_sum"), F.max("_o").alias("last_seq"))
@@ -166,9 +166,9 @@ def run_monitor_job(spark: SparkSession, base_dir: str, out_dir: str, **options)
     # recomputed from the checkpointed first pass.
     updates = scan.updates.persist()
     try:
-        (scan._out(updates, ["_o", "_e", "windowtime", "window_start", "stockpriceavg"])
+        (scan.named(updates, ["_o", "_e", "windowtime", "window_start", "stockpriceavg"])
          .write.mode("overwrite").partitionBy("windowtime").parquet(out.averages))
-        (scan._out(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"])
+        (scan.named(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"])
          .write.mode("overwrite").parquet(out.alarms))
     finally:
         updates.unpersist()

@@ -365,7 +365,7 @@ def consecutive_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def last_tick_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid tick with the time of its entity's previous valid tick (null for the first)."""
     scan = _scan(spark, base_dir)
-    return scan._out(scan.flagged, ["_o", "_k", "_t", F.col("prev_t").alias("previous_lastupdatedate")])
+    return scan.named(scan.flagged, ["_o", "_k", "_t", F.col("prev_t").alias("previous_lastupdatedate")])
 
 
 def window_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,21 +373,21 @@ def window_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     from tickwatch.functions.expressions import series_key as key
 
     scan = _scan(spark, base_dir)
-    return scan._out(scan.fanned, ["_o", "_e", "windowtime", "tolerance", "_t"]).withColumn(
+    return scan.named(scan.fanned, ["_o", "_e", "windowtime", "tolerance", "_t"]).withColumn(
         "series_key", key("entityname", "windowtime"))
 
 
 def tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each accepted tick's epoch-aligned [start, end) window for every size."""
     scan = _scan(spark, base_dir)
-    return scan._out(scan.fanned, ["_o", "_e", "windowtime", "_t", "window_start",
+    return scan.named(scan.fanned, ["_o", "_e", "windowtime", "_t", "window_start",
                                    (F.col("window_start") + F.col("_size")).alias("window_end")])
 
 
 def grace_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """(accepted tick, size) pairs the grace rule keeps, with the clock that judged them."""
     scan = _scan(spark, base_dir)
-    return scan._out(scan.counted, ["_o", "_e", "windowtime", "window_start", F.col("_clk").alias("clock")])
+    return scan.named(scan.counted, ["_o", "_e", "windowtime", "window_start", F.col("_clk").alias("clock")])
 
 
 def running_average(spark: SparkSession, base_dir: str) -> DataFrame:
