@@ -100,6 +100,7 @@ class MonitorScan:
         min_buckets: int | None = None,
         partitions: int | None = None,
         price_scale: int = 9,
+        combine_copies: bool = True,
     ):
         if clock not in ("global", "entity"):
             raise ValueError("clock must be 'global' or 'entity'")
@@ -115,6 +116,7 @@ class MonitorScan:
         self.clock = clock
         self.time_unit = time_unit
         self.state = state
+        self.combine_copies = combine_copies
         self._materialized = False
         self.rows_per_bucket = rows_per_bucket
         spark = ticks.sparkSession
@@ -227,7 +229,14 @@ class MonitorScan:
         key, null for its first tick).
         """
         extras = list(self.layout.extras)
-        ticks = self._bucketed.select(
+        bucketed = self._bucketed
+        if self.combine_copies:
+            # Copies (same scope and order) are combined before the ticks are
+            # shuffled by bucket: the aggregate drops them map-side, so even a
+            # group of copies holding a large share of the rows never lands in
+            # one task. The summaries aggregate map-side already.
+            bucketed = bucketed.dropDuplicates(["_scope", "_o"])
+        ticks = bucketed.select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", *extras,
             _null("long").alias("c_last"), _null("long").alias("c_kmax"), _null("long").alias("c_clock"),
         )
