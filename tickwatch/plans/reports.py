@@ -7,10 +7,10 @@ cumulative sums run over already-aggregated tables, never over tick rows.
 
 from __future__ import annotations
 
+import unicodedata
 from typing import Sequence
 
 import pandas as pd
-import unicodedata
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tickwatch.functions.expressions import epoch_seconds, tick_invalid_reason, utc_day
