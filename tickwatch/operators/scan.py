@@ -315,7 +315,7 @@ class MonitorScan:
 
     @cached_property
     def fanned(self) -> DataFrame:
-        """Each accepted tick once per window size, with its window and grace verdict."""
+        """Each accepted tick once per window size, with its window and the grace decision."""
         clk = F.col("clock") if self.clock == "global" else F.col("kclock")
         rows = self.accepted.select("*", F.inline(self._spec_array()))
         rows = rows.withColumn("window_start", F.col("_t") - F.pmod(F.col("_t"), F.col("_size")))

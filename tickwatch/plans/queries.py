@@ -385,7 +385,7 @@ def tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def grace_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(accepted tick, size) pairs the grace rule keeps, with the clock that judged them."""
+    """(accepted tick, size) pairs the grace rule keeps, with the clock that decided them."""
     scan = _scan(spark, base_dir)
     return scan.named(scan.counted, ["_o", "_e", "windowtime", "window_start", F.col("_clk").alias("clock")])
 
