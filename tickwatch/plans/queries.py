@@ -56,26 +56,32 @@ def alarms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarm_job_entity_clock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms with each entity's own clock for the grace rule, so one entity never makes another's ticks late."""
     return monitor.alarm_rows(_scan(spark, base_dir, clock="entity"))
 
 
 def alarm_job_millis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms with quote times read as milliseconds, as a deployment that misread seconds computed them."""
     return monitor.alarm_rows(_scan(spark, base_dir, time_unit="millis"))
 
 
 def alarm_job_shipped_tolerance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms with tolerance 0.0 for every size: every defined, non-negative deviation alarms."""
     return monitor.alarm_rows(_scan(spark, base_dir, tolerance=0.0))
 
 
 def alarm_job_custom_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for window sizes and tolerances given as parameters instead of the window_specs table."""
     return monitor.alarm_rows(_scan(spark, base_dir, specs=CUSTOM_WINDOW_SPECS))
 
 
 def average_updates_entity_clock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average updates with each entity's own clock for the grace rule."""
     return monitor.average_rows(_scan(spark, base_dir, clock="entity"))
 
 
 def average_updates_millis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average updates with quote times read as milliseconds."""
     return monitor.average_rows(_scan(spark, base_dir, time_unit="millis"))
 
 
@@ -102,36 +108,44 @@ def dedup_stage_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid tick with whether it repeats the time of its entity's previous valid tick."""
     return monitor.duplicate_flags(_scan(spark, base_dir))
 
 
 def window_count_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final tick count and exact price sum per (entity, size, window) over counted ticks."""
     return monitor.window_count_sum(_scan(spark, base_dir)).drop("last_seq")
 
 
 def window_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final average per (entity, size, window), the last update that window emitted."""
     return monitor.window_average(_scan(spark, base_dir))
 
 
 def latest_tick(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last accepted tick per entity, as the dedup stage's lookup holds it at the end."""
     return monitor.latest_tick(_scan(spark, base_dir))
 
 
 def latest_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last emitted average per (entity, size), as the alarm stage's lookup holds it at the end."""
     return monitor.latest_average(_scan(spark, base_dir))
 
 
 def relative_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every average update with the series' previous average and the relative deviation."""
     return monitor.deviation_rows(_scan(spark, base_dir))
 
 
 def grace_dropped_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(accepted tick, size) pairs ignored because their window's grace period had passed."""
     return monitor.grace_dropped(_scan(spark, base_dir))
 
 
 # ------------------------------------------------------------ wire format
 
 def tick_json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw messages decoded into typed ticks, replays counted once."""
     return wire.decoded_ticks(read_table(spark, base_dir, "tick_messages"))
 
 
@@ -150,47 +164,57 @@ def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 
 def average_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The averages output as keyed JSON messages, written to a topic folder."""
     return _written(spark, messages.average_messages(monitor.average_rows(_scan(spark, base_dir))), "averages_topic")
 
 
 def alarm_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alarms output as keyed JSON messages, written to a topic folder."""
     return _written(spark, messages.alarm_messages(monitor.alarm_rows(_scan(spark, base_dir))), "alarms_topic")
 
 
 def dedup_stream_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted ticks as keyed JSON messages of the deduplicated stream, written to a folder."""
     return _written(spark, messages.dedup_messages(monitor.accepted_ticks(_scan(spark, base_dir))), "dedup_topic")
 
 
 def wire_alarm_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job from raw messages: alarms per topic partition; also writes quarantine and messages."""
     out = wire_plans.run_wire_job(spark, base_dir, work_dir(spark, "wire"))
     return spark.read.parquet(out.alarm_rows).select("kpartition", "koffset", "entityname", "windowtime", "deviation")
 
 
 def wire_average_updates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job from raw messages: every average update per topic partition."""
     out = wire_plans.run_wire_job(spark, base_dir, work_dir(spark, "wire"))
     return spark.read.parquet(out.average_rows).select("kpartition", "koffset", "entityname", "windowtime",
                                                         "window_start", "stockpriceavg")
 
 
 def wire_stream_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restart of the raw-message job at the committed positions of group price-alarms."""
     out = wire_plans.run_resume(spark, base_dir, work_dir(spark, "resume"), group_id="price-alarms")
     return spark.read.parquet(out.alarms).select("kpartition", "koffset", "entityname", "windowtime", "deviation")
 
 
 def message_replay_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition: replayed copies and missing offsets in the landed messages."""
     return wire_plans.replay_check(read_table(spark, base_dir, "tick_messages"))
 
 
 def consumer_resume_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each consumer group resumes in each partition, and its lag."""
     return wire_plans.resume_positions(read_table(spark, base_dir, "consumer_commits"),
                                        read_table(spark, base_dir, "tick_messages"))
 
 
 def key_payload_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded messages whose key names another entity than the payload."""
     return wire_plans.key_payload_mismatch(read_table(spark, base_dir, "tick_messages"))
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined messages per (partition, reason), with time range and share."""
     return wire_plans.reject_summary(read_table(spark, base_dir, "tick_messages"))
 
 
@@ -205,20 +229,24 @@ def quote_poll_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quote_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: fetches, failures and the time of the last good quote."""
     return quotes.fetch_health(read_table(spark, base_dir, "quote_snapshots"))
 
 
 def unwatched_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched symbols that are not on the watchlist."""
     return quotes.unwatched_symbols(read_table(spark, base_dir, "quote_snapshots"),
                                     read_table(spark, base_dir, "watchlist"))
 
 
 def silent_watchlist_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active watchlist symbols that never produced a usable quote."""
     return quotes.silent_watchlist_symbols(read_table(spark, base_dir, "quote_snapshots"),
                                            read_table(spark, base_dir, "watchlist"))
 
 
 def quote_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: age of good regular-session quotes when fetched."""
     return quotes.quote_staleness(read_table(spark, base_dir, "quote_snapshots"))
 
 
@@ -244,84 +272,104 @@ def latest_tick_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reports
 
 def tick_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid ticks per (entity, reason); the rejects are also written aside."""
     ticks = read_table(spark, base_dir, "price_ticks")
     monitor.invalid_ticks(ticks).write.mode("overwrite").parquet(f"{work_dir(spark, 'rejects')}/ticks")
     return reports.tick_validation_report(ticks)
 
 
 def entity_tick_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of valid ticks per entity, to size partitions and spot hot entities."""
     return reports.entity_tick_share(read_table(spark, base_dir, "price_ticks"))
 
 
 def entity_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored entity names that differ only in case, surrounding white space or Unicode form."""
     return reports.entity_name_variants(read_table(spark, base_dir, "price_ticks"))
 
 
 def duplicate_rate_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity: how many valid ticks the consecutive dedup drops."""
     return reports.duplicate_rate_by_entity(_scan(spark, base_dir))
 
 
 def out_of_order_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted ticks older than a time already seen for the same entity."""
     return reports.out_of_order_ticks(_scan(spark, base_dir))
 
 
 def tick_feed_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity: delay between quote time and poll time of accepted ticks."""
     return reports.tick_feed_delay(_scan(spark, base_dir, extras=("polled_at",)))
 
 
 def stale_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities whose newest accepted quote is a day or more behind the newest of all."""
     return reports.stale_entities(_scan(spark, base_dir))
 
 
 def daily_entity_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity and UTC day: accepted ticks and their quote time range."""
     return reports.daily_entity_activity(_scan(spark, base_dir))
 
 
 def late_tick_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (entity, size): accepted ticks the grace rule kept and dropped."""
     return reports.late_tick_summary(_scan(spark, base_dir))
 
 
 def approx_distinct_entities_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: exact tick count and an HLL estimate of distinct entities."""
     return reports.approx_distinct_entities_daily(read_table(spark, base_dir, "price_ticks"))
 
 
 def approx_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most active entities by an estimated tick count (Misra-Gries)."""
     return reports.approx_top_entities(read_table(spark, base_dir, "price_ticks"))
 
 
 def approx_deviation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per size: p50, p90 and p99 of finite deviations within 0.5% relative error."""
     return reports.approx_deviation_quantiles(_scan(spark, base_dir))
 
 
 def alarm_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (entity, size, UTC day): alarms, infinite alarms and the largest finite deviation."""
     return reports.alarm_counts_daily(_scan(spark, base_dir))
 
 
 def top_movers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (UTC day, size): the five entities whose average moved most."""
     return reports.top_movers_daily(_scan(spark, base_dir))
 
 
 def cross_window_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks that alarmed in every window size at once."""
     return reports.cross_window_alarms(_scan(spark, base_dir))
 
 
 def alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive alarming updates of a series, reported once each."""
     return reports.alarm_episodes(_scan(spark, base_dir))
 
 
 def series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per series (entity, size): updates, windows, alarms, last average, largest deviation."""
     return reports.series_summary(_scan(spark, base_dir))
 
 
 def busiest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per size: the ten tumbling windows that counted the most ticks."""
     return reports.busiest_windows(monitor.window_count_sum(_scan(spark, base_dir)))
 
 
 def tolerance_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per size: the exact 99th-percentile deviation and the alarms at it and now."""
     return reports.tolerance_calibration(_scan(spark, base_dir))
 
 
 def tolerance_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarm counts per size under a grid of candidate tolerances."""
     return reports.tolerance_what_if(_scan(spark, base_dir))
 
 
