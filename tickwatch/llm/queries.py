@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
+from tickwatch.llm.main_text import extract_main_text
+from tickwatch.llm.nearest_vectors import nearest_vectors
 from tickwatch.llm.packing import pack_documents, word_tokenizer
+from tickwatch.llm.pseudonyms import pseudonymize
+from tickwatch.llm.quality import score_quality, train_quality_model
+from tickwatch.llm.secrets import BASE_RULES, find_secrets
 from tickwatch.llm.sharding import shard_documents
 
 
@@ -39,3 +45,54 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, base_dir, "documents"), word_tokenizer(tokenizer), size=2048, end_id=1)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _held_out() -> F.Column:
+    """A quarter of the documents, set apart by a checksum of their id to measure the quality model on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that are not held out."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, _table(spark, base_dir, "labels").where(~_held_out()))
+    return score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+                                             (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The credentials in every document: how many of the base kinds, and where all of them are."""
+    found = find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    base = [rule.kind for rule in BASE_RULES]
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def of(kinds: list[str]) -> F.Column:
+        return F.filter("secrets", lambda s: s.kind.isin(kinds))
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(joined(of(base)), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest_vectors(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key of the session's setting ``spark.tickwatch.pseudonymKey``, or a new random one for this run."""
+    return spark.conf.get("spark.tickwatch.pseudonymKey", secrets.token_hex(32)).encode()
+
+
+def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    changed = pseudonymize(_table(spark, base_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
+    return changed.select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced")
