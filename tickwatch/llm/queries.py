@@ -16,6 +16,7 @@ from tickwatch.llm.pseudonyms import pseudonymize
 from tickwatch.llm.quality import score_quality, train_quality_model
 from tickwatch.llm.secrets import BASE_RULES, find_secrets
 from tickwatch.llm.sharding import shard_documents
+from tickwatch.llm.similar_documents import similar_documents
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,11 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the smallest id among those that near-duplicate links lead to."""
+    return similar_documents(_table(spark, base_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how much of it repeats benchmark items, and which."""
     found = find_benchmark_text(_table(spark, base_dir, "documents").select("doc_id", "text"),
@@ -39,15 +45,19 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.sha2(ids, 256).alias("items_sha256"), contaminated().alias("contaminated"))
 
 
+def tokenizer_file() -> str:
+    """The word vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 2048 tokens, with a checksum of each piece's ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(_table(spark, base_dir, "documents"), word_tokenizer(tokenizer), size=2048, end_id=1)
+    pieces = pack_documents(_table(spark, base_dir, "documents"), word_tokenizer(tokenizer_file()), size=2048, end_id=1)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def _held_out() -> F.Column:
+def held_out() -> F.Column:
     """A quarter of the documents, set apart by a checksum of their id to measure the quality model on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
@@ -55,8 +65,8 @@ def _held_out() -> F.Column:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    model = train_quality_model(docs, _table(spark, base_dir, "labels").where(~_held_out()))
-    return score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+    model = train_quality_model(docs, _table(spark, base_dir, "labels").where(~held_out()))
+    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score",
                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
