@@ -13,7 +13,9 @@ nothing is shuffled and a task's memory does not grow with the input.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,24 +77,28 @@ class WordIds(dict):
     """Token ids (little-endian 32-bit) of chunks without white space, encoded once and kept.
 
     The vocabulary splits text at white space and drops it, so a text's ids
-    are those of its chunks in order. A chunk that only adds a comma or full
-    stop to a word takes the word's ids, since the split also falls there.
+    are those of its chunks in order. A word followed by punctuation takes the
+    ids of both, since the split also falls there.
+
+    When ``LIMIT`` chunks are held, they become the older half of the store;
+    those that occur again move back, and the rest goes at the next turn.
     """
 
-    LIMIT = 400_000
-    STOPS = frozenset(".,")
+    LIMIT = 600_000
+    MARKS = "!\"#$%&)*,-./:;?|"
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.encode = lambda text: pa.array(tokenizer.encode(text, add_special_tokens=False).ids, pa.uint32()).to_numpy().tobytes()
-        self.stops = {c: self.encode(c) for c in self.STOPS}
+        self.encode = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1] in self.STOPS and chunk[:-1].isalpha():
-            ids = self[chunk[:-1]] + self.stops[chunk[-1]]
-        else:
-            ids = self.encode(chunk)
+        ids = self.older.get(chunk)
+        if ids is None:
+            word = chunk.rstrip(self.MARKS)
+            ids = self[word] + self[chunk[len(word):]] if word != chunk and word.isalpha() else self.encode(chunk)
         if len(self) >= self.LIMIT:
+            self.older = dict(self)
             self.clear()
         self[chunk] = ids
         return ids
@@ -108,15 +114,18 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def word_tokenizer(path: str) -> Callable[[], Callable[[str], bytes]]:
-    """A maker of text-to-ids functions for a tokenizer file that splits at white space and lower-cases."""
-    def make() -> Callable[[str], bytes]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """One store for all tasks that a Python worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-        return WordIds(Tokenizer.from_file(path)).of
+    return WordIds(Tokenizer.from_file(path))
 
-    return make
+
+def word_tokenizer(path: str) -> Callable[[], Callable[[str], bytes]]:
+    """A maker of text-to-ids functions for a tokenizer file that splits at white space and lower-cases."""
+    return lambda: _word_ids(path).of
 
 
 def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]], size: int = 2048,
@@ -155,8 +164,8 @@ def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], b
                                               names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_id, ids = doc_id.as_py(), encode(text.as_py() or "") + end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total - size + 1, size):
                     done.append((doc_id, start, ids[4 * start:4 * (start + size)], total, next_id, 0))
