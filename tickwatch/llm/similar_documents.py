@@ -152,7 +152,7 @@ def _search(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part_rows: int = 500,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      broadcast_rows: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     Two documents are linked when their sets of ``shingle`` consecutive words
@@ -161,6 +161,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
     to. A document with fewer words is one shingle; without words, null text
     included, it has no shingle and no link. Ids are expected to be unique;
     repeated equal rows come back as often. Other columns are ignored.
+
+    Groups are searched in parts of about ``part_rows`` documents. Lists of ids
+    are broadcast only up to ``broadcast_rows`` rows.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "similar-documents")
@@ -177,12 +180,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
     first = of_node.where("id = doc_id and n_shingles > 0").select("id").distinct()
 
     keys = (sketches.withColumnRenamed("doc_id", "id").join(first, "id", "left_semi")
-            .select("id", F.posexplode("_keys").alias("i", "key")))
-    leaders = keys.groupBy("i", "key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    keys.join(leaders, ["i", "key"]).select("leader", "id").distinct().write.parquet(f"{path}/groups")
+            .select("id", F.explode("_keys").alias("key")))
+    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    keys.join(leaders, "key").select("leader", "id").distinct().write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
-    wanted = groups.select("id").distinct()
+    def small(table: DataFrame) -> DataFrame:
+        """A hint to send ``table`` to every task if it has few enough rows; else Spark joins by shuffling."""
+        return F.broadcast(table) if table.limit(broadcast_rows + 1).count() <= broadcast_rows else table
+
+    wanted = small(groups.select("id").distinct())
     texts = rows.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
     def tokens(texts: pa.Array) -> list:
@@ -194,12 +201,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
 
     parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     placed = groups.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    members = placed.join(sets, "id")
+    members = sets.join(small(placed), "id")
 
     def to_all_parts(queries: DataFrame) -> DataFrame:
         """Queries (leader, id) with their tokens, once for each part of their group."""
         spread = queries.join(parts, "leader").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        return spread.join(sets, "id")
+        return sets.join(small(spread), "id")
 
     leading = groups.select("leader", F.col("leader").alias("id")).distinct()
     _search(members.where("id != leader"), to_all_parts(leading), percent).write.parquet(f"{path}/links/first")
