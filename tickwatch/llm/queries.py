@@ -14,6 +14,7 @@ from tickwatch.llm.nearest_vectors import nearest_vectors
 from tickwatch.llm.packing import pack_documents, word_tokenizer
 from tickwatch.llm.pseudonyms import pseudonymize
 from tickwatch.llm.quality import score_quality, train_quality_model
+from tickwatch.llm.repeated_text import remove_repeated_text
 from tickwatch.llm.secrets import BASE_RULES, find_secrets
 from tickwatch.llm.sharding import shard_documents
 from tickwatch.llm.similar_documents import similar_documents
@@ -36,6 +37,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_documents(_table(spark, base_dir, "documents"))
 
 
+def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how much of it goes as text that the corpus repeats, and a checksum of the rest."""
+    left = remove_repeated_text(_table(spark, base_dir, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how much of it repeats benchmark items, and which."""
     found = find_benchmark_text(_table(spark, base_dir, "documents").select("doc_id", "text"),
