@@ -84,7 +84,7 @@ class WordIds(dict):
     those that occur again move back, and the rest goes at the next turn.
     """
 
-    LIMIT = 600_000
+    LIMIT = 350_000
     MARKS = "!\"#$%&)*,-./:;?|"
 
     def __init__(self, tokenizer) -> None:
@@ -129,7 +129,7 @@ def word_tokenizer(path: str) -> Callable[[], Callable[[str], bytes]]:
 
 
 def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]], size: int = 2048,
-                   end_id: int = 1, group_bytes: int = 32 << 20, id_col: str = "doc_id",
+                   end_id: int = 1, group_bytes: int = 8 << 20, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Pieces of packed sequences: ``doc_id, start, ids, doc_tokens, sequence_id, offset``.
 

@@ -134,6 +134,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
     found = spark.read.parquet(f"{path}/segments")
     shared = (found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("differ"))
               .where("times > 1").drop("times"))
+    shared.write.parquet(f"{path}/anchors")  # apart from the join, in which Spark can then split a frequent anchor
+    shared = spark.read.parquet(f"{path}/anchors")
     found.join(shared, "anchor").write.parquet(f"{path}/shared")
     found = spark.read.parquet(f"{path}/shared")
     kinds = found.groupBy("anchor", "content", "differ").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "at", "n")).alias("first"))

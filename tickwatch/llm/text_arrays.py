@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,6 +71,7 @@ def with_text_columns(docs: DataFrame, text_col: str, ddl: str,
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, target.field(f.name).type)
                             for f, x in zip(added.fields, new, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
@@ -103,7 +104,7 @@ def _powers(log2: int, base: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(n: int, base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(21, int(n).bit_length()), int(base))
+    return _powers(max(20, int(n).bit_length()), int(base))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
