@@ -264,7 +264,7 @@ SELECT msg_key, store_offset, entityname, currentstockprice, lastupdatedate FROM
 WHERE entityname IS NOT NULL"""
 
 TICK_SCAN_SQL = "SELECT seq, entityname, currentstockprice, lastupdatedate FROM price_ticks"
-EVENT_TIME_SQL = """SELECT seq, entityname, lastupdatedate, to_timestamp(lastupdatedate) AS event_time
+EVENT_TIME_SQL = """SELECT DISTINCT seq, entityname, lastupdatedate, to_timestamp(lastupdatedate) AS event_time
 FROM price_ticks
 WHERE entityname IS NOT NULL AND currentstockprice IS NOT NULL AND lastupdatedate IS NOT NULL
   AND NOT isnan(currentstockprice) AND lastupdatedate > 0 AND lastupdatedate < 10000000000"""

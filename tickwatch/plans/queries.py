@@ -393,7 +393,7 @@ def quote_to_tick(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_json_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid ticks as (key, value) JSON messages keyed by the JSON-quoted entity."""
-    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks"))
+    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks")).dropDuplicates(["seq"])
     return messages.keyed_messages(ticks, ["entityname"], ["entityname", "currentstockprice", "lastupdatedate"])
 
 
@@ -401,7 +401,7 @@ def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid ticks with their quote time as a UTC timestamp."""
     from tickwatch.functions.expressions import event_time as to_event_time
 
-    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks"))
+    ticks = monitor.valid_ticks(read_table(spark, base_dir, "price_ticks")).dropDuplicates(["seq"])
     return ticks.select("seq", "entityname", "lastupdatedate", to_event_time("lastupdatedate").alias("event_time"))
 
 

@@ -17,6 +17,7 @@ from tickwatch.functions.expressions import epoch_seconds, tick_invalid_reason,
 from tickwatch.operators.scan import MonitorScan
 from tickwatch.operators.sketches import heavy_hitters, log_histogram_quantiles, nearest_rank
 from tickwatch.plans.monitor import valid_ticks
+from tickwatch.session import checkpoint_root
 
 # Candidate tolerances of the what-if report.
 WHAT_IF_TOLERANCES = (0.0, 0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
@@ -206,6 +207,7 @@ def alarm_episodes(scan: MonitorScan) -> DataFrame:
     its series: a running maximum, computed within arrival-order buckets and
     carried across them, so a hot series is never one task.
     """
+    checkpoint_root(scan.updates.sparkSession)
     rows = scan.updates.where(F.col("previousavg").isNotNull()).select(
         "_scope", "_b", "_o", "_e", "windowtime", "deviation", "alarm").checkpoint()
     breaker = F.when(~F.col("alarm"), F.col("_o"))
@@ -259,6 +261,7 @@ def tolerance_calibration(scan: MonitorScan, q: float = 0.99) -> DataFrame:
     The deviations are read three times (histogram, rank bucket, counts), so
     their narrow projection is checkpointed once.
     """
+    checkpoint_root(scan.updates.sparkSession)
     devs = defined_deviations(scan).select("windowtime", "deviation", "tolerance", "alarm").checkpoint()
     p = nearest_rank(devs, ["windowtime"], "deviation", q).select("windowtime", "n", F.col("value").alias("p99"))
     counts = devs.join(F.broadcast(p), "windowtime").groupBy("windowtime").agg(
