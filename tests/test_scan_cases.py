@@ -184,3 +184,15 @@ def test_random_sequences_match_the_sequential_model(spark, ticks, per_bucket):
     rows = [(i + 1, e, p, BASE + t) for i, (e, p, t) in enumerate(ticks)]
     specs = [WindowSpec(1, 0.1, 1), WindowSpec(5, 0.0, 2)]
     check_model(spark, rows, specs, rows_per_bucket=per_bucket, min_buckets=1)
+
+
+@pytest.mark.parametrize("prices", [
+    (1e-10, 3e-10), (1e12, 3e12), (1e300, 5.0), (1.0, math.inf, 2.0), (0.1234567890123456, 7.0), (1e-25, 3e-25, 100.0),
+])
+def test_tiny_huge_and_infinite_prices_give_the_true_mean(spark, prices):
+    rows = [(i + 1, "a", p, BASE + i) for i, p in enumerate(prices)]
+    means = [sum(prices[:i + 1]) / (i + 1) for i in range(len(prices))]
+    whole, _ = run(spark, rows, min_buckets=1)
+    split, _ = run(spark, rows, min_buckets=len(rows))
+    for averages in (whole, split):
+        assert [r[4] for r in by_size(averages, 5)] == pytest.approx(means, rel=1e-14)

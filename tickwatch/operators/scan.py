@@ -20,7 +20,9 @@ summaries, so incremental runs give exactly the rows of one pass over the
 whole history.
 
 Prices are summed as decimals: the sum is then exact and associative, so the
-split into buckets and runs never changes an average.
+split into buckets and runs never changes an average. A price that the decimal
+cannot hold exactly (infinite, 10^10 or more, or with over 18 decimals) goes
+into a second sum of doubles, which is added when the average is taken.
 """
 
 from __future__ import annotations
@@ -35,7 +37,12 @@ from tickwatch.functions.expressions import alarm_condition, relative_deviation
 from tickwatch.schemas import TIME_UNITS, TickLayout, WindowSpec
 
 UNBOUNDED = Window.unboundedPreceding
-CARRY, TICK = 0, 1
+# Order of a bucket's rows: totals of open windows, then each series' last average, then the ticks.
+CARRY, SERIES_CARRY, TICK = 0, 1, 2
+
+# Prices summed exactly, and their sums.
+PRICE_TYPE = T.DecimalType(28, 18)
+SUM_TYPE = T.DecimalType(38, 18)
 
 # Average number of ticks per bucket. Buckets are ranges of the order
 # column, so bursts make some buckets denser; many buckets share one shuffle
@@ -47,13 +54,18 @@ def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
+def price_total(exact: Column, rest: Column) -> Column:
+    """The two parts of a price sum, exact and double, as one double."""
+    return exact.cast("double") + rest
+
+
 @dataclass
 class ScanState:
     """State of the monitor after a run, in four small tables.
 
     keys:    _scope, _k, last_t (time of the last valid tick), kmax (largest time)
     scopes:  _scope, clock (largest time), last_order (largest order seen)
-    windows: _scope, _e, windowtime, window_start, cnt, psum -- open windows only
+    windows: _scope, _e, windowtime, window_start, cnt, psum, prest -- open windows only
     series:  _scope, _e, windowtime, last_avg (the series' last average)
     """
 
@@ -99,7 +111,6 @@ class MonitorScan:
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         min_buckets: int | None = None,
         partitions: int | None = None,
-        price_scale: int = 9,
         combine_copies: bool = True,
     ):
         if clock not in ("global", "entity"):
@@ -124,9 +135,6 @@ class MonitorScan:
         # many partitions, once; every later window reuses that partitioning.
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.min_buckets = min_buckets or 2 * self.partitions
-        # Prices up to 10^11 and sums up to 10^21, exact at ``price_scale`` decimals.
-        self.price_type = T.DecimalType(price_scale + 11, price_scale)
-        self.sum_type = T.DecimalType(price_scale + 21, price_scale)
 
     # ------------------------------------------------------------------ input
 
@@ -315,9 +323,18 @@ class MonitorScan:
 
     @cached_property
     def fanned(self) -> DataFrame:
-        """Each accepted tick once per window size, with its window and the grace decision."""
+        """Each accepted tick once per window size, with its window and the grace decision.
+
+        The price is split into ``_pd``, summed exactly, and ``_pr``, summed as a double.
+        """
         clk = F.col("clock") if self.clock == "global" else F.col("kclock")
-        rows = self.accepted.select("*", F.inline(self._spec_array()))
+        exact = F.col("_p").try_cast(PRICE_TYPE)
+        is_exact = F.coalesce(exact.cast("double") == F.col("_p"), F.lit(False))
+        rows = self.accepted.select(
+            "*",
+            F.when(is_exact, exact).otherwise(F.lit(0).cast(PRICE_TYPE)).alias("_pd"),
+            F.when(is_exact, F.lit(0.0)).otherwise(F.col("_p")).alias("_pr"),
+        ).select("*", F.inline(self._spec_array()))
         rows = rows.withColumn("window_start", F.col("_t") - F.pmod(F.col("_t"), F.col("_size")))
         return rows.withColumn("_clk", clk).withColumn(
             "counted", (F.col("window_start") + F.col("_size")) > (clk - F.col("_grace"))
@@ -325,7 +342,7 @@ class MonitorScan:
 
     @cached_property
     def counted(self) -> DataFrame:
-        return self.fanned.where("counted").withColumn("_pd", F.col("_p").cast(self.price_type))
+        return self.fanned.where("counted")
 
     @cached_property
     def dropped(self) -> DataFrame:
@@ -336,30 +353,32 @@ class MonitorScan:
 
     @cached_property
     def _window_summary(self) -> DataFrame:
-        """Per (scope, bucket, entity, size, window): count, exact price sum,
-        and the totals of the window over all earlier buckets."""
+        """Per (scope, bucket, entity, size, window): count and price sum, and
+        the totals of the window over all earlier buckets (null if there are none)."""
         s2 = self.counted.groupBy("_scope", "_b", "_e", "windowtime", "window_start").agg(
             F.count(F.lit(1)).alias("cnt"),
-            F.sum("_pd").cast(self.sum_type).alias("psum"),
+            F.sum("_pd").cast(SUM_TYPE).alias("psum"),
+            F.sum("_pr").alias("prest"),
             F.max("_o").alias("last_o"),
         )
         if self.state is not None:
             s2 = s2.unionByName(
                 self.state.windows.select(
                     "_scope", F.lit(-1).cast("long").alias("_b"), "_e", "windowtime", "window_start",
-                    "cnt", F.col("psum").cast(self.sum_type).alias("psum"), _null("long").alias("last_o"),
+                    "cnt", F.col("psum").cast(SUM_TYPE).alias("psum"), "prest", _null("long").alias("last_o"),
                 )
             )
-        ww = Window.partitionBy("_scope", "_e", "windowtime", "window_start").orderBy("_b").rowsBetween(UNBOUNDED, -1)
-        s2 = s2.select(
+        ww = Window.partitionBy("_scope", "_e", "windowtime", "window_start").orderBy("_b")
+        before, so_far = ww.rowsBetween(UNBOUNDED, -1), ww.rowsBetween(UNBOUNDED, 0)
+        return s2.select(
             "*",
-            F.sum("cnt").over(ww).alias("c_cnt"),
-            F.sum("psum").over(ww).cast(self.sum_type).alias("c_sum"),
-        )
-        cum_cnt = F.coalesce("c_cnt", F.lit(0)) + F.col("cnt")
-        cum_sum = (F.coalesce("c_sum", F.lit(0).cast(self.sum_type)) + F.col("psum")).cast(self.sum_type)
-        return s2.select("*", cum_cnt.alias("cum_cnt"), cum_sum.alias("cum_sum"),
-                         (cum_sum.cast("double") / cum_cnt).alias("cum_avg"))
+            F.sum("cnt").over(before).alias("c_cnt"),
+            F.sum("psum").over(before).cast(SUM_TYPE).alias("c_sum"),
+            F.sum("prest").over(before).alias("c_rest"),
+            F.sum("cnt").over(so_far).alias("cum_cnt"),
+            F.sum("psum").over(so_far).cast(SUM_TYPE).alias("cum_sum"),
+            F.sum("prest").over(so_far).alias("cum_rest"),
+        ).withColumn("cum_avg", price_total(F.col("cum_sum"), F.col("cum_rest")) / F.col("cum_cnt"))
 
     @cached_property
     def _series_carry(self) -> DataFrame:
@@ -387,32 +406,24 @@ class MonitorScan:
         """
         ticks = self.counted.select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "windowtime", "window_start",
-            "tolerance", "_pd",
-            _null("long").alias("c_cnt"), _null(self.sum_type.simpleString()).alias("c_sum"),
+            "tolerance", F.lit(1).cast("long").alias("_n"), F.col("_pd").cast(SUM_TYPE).alias("_pd"), "_pr",
             _null("double").alias("c_prev"),
         )
-        carry = (
-            self._window_summary.where(F.col("_b") >= 0)
-            .select("_scope", "_b", "_e", "windowtime", "window_start", "c_cnt", "c_sum")
-            .join(self._series_carry.where(F.col("_b") >= 0).select("_scope", "_b", "_e", "windowtime", "c_prev"),
-                  ["_scope", "_b", "_e", "windowtime"])
-            .select(
-                "_scope", "_b", F.lit(CARRY).alias("_kind"), _null("long").alias("_o"), _null("string").alias("_k"),
-                "_e", _null("long").alias("_t"), "windowtime", "window_start", _null("double").alias("tolerance"),
-                _null(self.price_type.simpleString()).alias("_pd"), "c_cnt", "c_sum", "c_prev",
-            )
-            .repartition(self.partitions, "_scope", "_b")
-        )
+        # Only a window that an earlier bucket began, and a series that it updated, need a carry row.
+        open_windows = self._window_summary.where("_b >= 0 and c_cnt is not null").select(
+            "_scope", "_b", F.lit(CARRY).alias("_kind"), "_e", "windowtime", "window_start",
+            F.col("c_cnt").alias("_n"), F.col("c_sum").alias("_pd"), F.col("c_rest").alias("_pr"))
+        last_averages = self._series_carry.where("_b >= 0 and c_prev is not null").select(
+            "_scope", "_b", F.lit(SERIES_CARRY).alias("_kind"), "_e", "windowtime", "c_prev")
+        carry = open_windows.unionByName(last_averages, allowMissingColumns=True)
         # The ticks keep the (scope, bucket) partitioning of the first pass, so
         # with the carry rows partitioned the same way no tick row moves again.
-        rows = ticks.unionByName(carry)
+        rows = ticks.unionByName(carry.repartition(self.partitions, "_scope", "_b"), allowMissingColumns=True)
         in_window = (Window.partitionBy("_scope", "_b", "_e", "windowtime", "window_start")
                      .orderBy("_kind", "_o").rowsBetween(UNBOUNDED, 0))
+        total = price_total(F.sum("_pd").over(in_window), F.sum("_pr").over(in_window))
+        rows = rows.select("*", (total / F.sum("_n").over(in_window)).alias("stockpriceavg"))
         is_tick = F.col("_kind") == TICK
-        run_cnt = F.sum(F.when(is_tick, F.lit(1)).otherwise(F.coalesce("c_cnt", F.lit(0)))).over(in_window)
-        run_sum = F.sum(F.when(is_tick, F.col("_pd")).otherwise(F.coalesce("c_sum", F.lit(0)))).over(in_window)
-        # Carry rows alone may have a zero count; they emit no average.
-        rows = rows.select("*", F.try_divide(run_sum.cast("double"), run_cnt).alias("stockpriceavg"))
         in_series = Window.partitionBy("_scope", "_b", "_e", "windowtime").orderBy("_kind", "_o")
         emitted = F.when(is_tick, F.col("stockpriceavg")).otherwise(F.col("c_prev"))
         rows = rows.select("*", F.lag(emitted).over(in_series).alias("previousavg")).where(is_tick)
@@ -464,9 +475,9 @@ class MonitorScan:
             scopes = scopes.unionByName(self.state.scopes.select("_scope", "clock", "last_order"))
             scopes = scopes.groupBy("_scope").agg(F.max("clock").alias("clock"), F.max("last_order").alias("last_order"))
         windows = self._window_summary.groupBy("_scope", "_e", "windowtime", "window_start").agg(
-            F.max_by(F.struct("cum_cnt", "cum_sum"), "_b").alias("w")
+            F.max_by(F.struct("cum_cnt", "cum_sum", "cum_rest"), "_b").alias("w")
         ).select("_scope", "_e", "windowtime", "window_start", F.col("w.cum_cnt").alias("cnt"),
-                 F.col("w.cum_sum").alias("psum"))
+                 F.col("w.cum_sum").alias("psum"), F.col("w.cum_rest").alias("prest"))
         # Evict windows no later tick can be counted in: end <= clock - grace.
         if self.clock == "global":
             clocks = scopes.select("_scope", F.col("clock").alias("_clk"))

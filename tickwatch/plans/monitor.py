@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwatch.functions.expressions import is_valid_tick, tick_invalid_reason
-from tickwatch.operators.scan import MonitorScan, ScanState
+from tickwatch.operators.scan import MonitorScan, ScanState, price_total
 from tickwatch.schemas import TickLayout, WindowSpec
 from tickwatch.sources.tables import read_specs, read_table
 
@@ -94,11 +94,12 @@ def window_count_sum(scan: MonitorScan) -> DataFrame:
     size = scan.spec_value(F.col("windowtime"), "_size")
     return (
         scan.counted.groupBy("_e", "windowtime", "window_start")
-        .agg(F.count(F.lit(1)).alias("tick_count"), F.sum("_pd").alias("_sum"), F.max("_o").alias("last_seq"))
+        .agg(F.count(F.lit(1)).alias("tick_count"), price_total(F.sum("_pd"), F.sum("_pr")).alias("price_sum"),
+             F.max("_o").alias("last_seq"))
         .select(
             F.col("_e").alias(scan.layout.entity), "windowtime", "window_start",
             (F.col("window_start") + size).alias("window_end"), "tick_count",
-            F.col("_sum").cast("double").alias("price_sum"), "last_seq",
+            "price_sum", "last_seq",
         )
     )
 

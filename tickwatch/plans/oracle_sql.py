@@ -5,7 +5,8 @@ names (``price_ticks``, ``window_specs``, ...) and returns the rows of the
 query it is named after. The SQL walks the ticks with unpartitioned window
 functions, which is fine for checking results on small tables and is
 exactly what the bucketed Spark scan avoids at scale. Prices are summed as
-``DECIMAL(20,9)``, like the scan, so averages agree bit for bit.
+``DECIMAL(20,9)``, which holds every price of the tables exactly, so averages
+agree bit for bit.
 """
 
 from __future__ import annotations

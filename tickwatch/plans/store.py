@@ -105,7 +105,7 @@ def empty_scopes(spark: SparkSession) -> DataFrame:
 
 def empty_windows(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
-        [], "_scope int, _e string, windowtime int, window_start long, cnt long, psum decimal(30,9)")
+        [], "_scope int, _e string, windowtime int, window_start long, cnt long, psum decimal(38,18), prest double")
 
 
 def empty_series(spark: SparkSession) -> DataFrame:
