@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("price_ticks", "tick_messages", "quote_snapshots", "watchlist", "window_specs", "dedup_store",
-          "consumer_commits")
+          "consumer_commits", "trading_sessions")
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, functions as F
 
 from tickwatch.schemas import MAX_QUOTE_TIME, MIN_QUOTE_TIME
 
+# Characters with a short escape in JSON strings.
+_JSON_ESCAPES = {'"': r'\"', "\\": r"\\", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -57,13 +57,23 @@ def json_string(c: Column | str) -> Column:
     return F.substring(arr, F.lit(2), F.length(arr) - 2)
 
 
-@F.pandas_udf(T.StringType())
-def json_string_ascii(s: pd.Series) -> pd.Series:
+def json_string_ascii(c: Column | str) -> Column:
     """A string as a JSON string literal with non-ASCII escaped as \\uXXXX.
 
     This is the key format of the quote poller and of the last-tick store.
     """
-    return s.map(lambda v: None if v is None else json.dumps(v, ensure_ascii=True))
+    text = _col(c)
+
+    def escaped(char: Column) -> Column:
+        units = F.lower(F.hex(F.encode(char, "UTF-16BE")))
+        named = F.create_map(*[F.lit(x) for pair in _JSON_ESCAPES.items() for x in pair])
+        return (F.when(char.isin(*_JSON_ESCAPES), named[char])
+                .when(char.rlike(r"^[\x20-\x7e]$"), char)
+                .otherwise(F.regexp_replace(units, "(.{4})", r"\\u$1")))
+
+    body = F.when(text.rlike(r'^[\x20\x21\x23-\x5b\x5d-\x7e]*$'), text).otherwise(
+        F.array_join(F.transform(F.split(text, ""), escaped), ""))
+    return F.concat(F.lit('"'), body, F.lit('"'))
 
 
 def series_key(entity: Column | str, windowtime: Column | str) -> Column:

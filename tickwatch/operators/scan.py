@@ -401,11 +401,11 @@ class MonitorScan:
         """One row per counted (tick, size): the running average and the
         series' previous average and relative deviation.
 
-        Columns: _scope, _b, _o, _k, _e, _t, windowtime, window_start,
+        Columns: _scope, _b, _o, _k, _e, _t, _p, windowtime, window_start,
         tolerance, stockpriceavg, previousavg, deviation, alarm.
         """
         ticks = self.counted.select(
-            "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "windowtime", "window_start",
+            "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start",
             "tolerance", F.lit(1).cast("long").alias("_n"), F.col("_pd").cast(SUM_TYPE).alias("_pd"), "_pr",
             _null("double").alias("c_prev"),
         )
@@ -429,7 +429,7 @@ class MonitorScan:
         rows = rows.select("*", F.lag(emitted).over(in_series).alias("previousavg")).where(is_tick)
         deviation = relative_deviation("previousavg", "stockpriceavg")
         return rows.select(
-            "_scope", "_b", "_o", "_k", "_e", "_t", "windowtime", "window_start", "tolerance",
+            "_scope", "_b", "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start", "tolerance",
             "stockpriceavg", "previousavg", deviation.alias("deviation"),
         ).withColumn("alarm", alarm_condition("deviation", F.col("tolerance")))
 

@@ -288,7 +288,58 @@ WHERE w.active AND {_GOOD_FETCH.replace("price", "q.price")}"""
 
 # Query name -> SQL. Stream queries end with exactly the rows of their batch
 # counterparts, so they share the same SQL.
+DAILY_PRICE_BARS_SQL = f"""WITH {_VALID},
+bars AS (
+  SELECT entityname, {_DAY} AS day, first(currentstockprice ORDER BY lastupdatedate, seq) AS open_price,
+         max(currentstockprice) AS high_price, min(currentstockprice) AS low_price,
+         last(currentstockprice ORDER BY lastupdatedate, seq) AS close_price
+  FROM accepted GROUP BY ALL
+), prev AS (
+  SELECT *, lag(close_price) OVER (PARTITION BY entityname ORDER BY day) AS previous_close FROM bars
+)
+SELECT *, CASE WHEN previous_close <> 0 THEN (close_price - previous_close) / previous_close END AS change FROM prev"""
+ALARM_RATE_BY_HOUR_SQL = _GLOBAL + """SELECT windowtime, CAST(lastupdatedate % 86400 // 3600 AS INTEGER) AS hour,
+  count(*) AS updates, count(*) FILTER (WHERE deviation >= tolerance) AS alarms,
+  count(*) FILTER (WHERE deviation >= tolerance) / count(*) AS alarm_rate
+FROM devs GROUP BY ALL"""
+ALARM_OUTCOMES_SQL = _GLOBAL + """, o AS (
+  SELECT a.seq, a.entityname, a.windowtime, a.stockpriceavg > a.prev AS rising, t.currentstockprice AS price,
+         a.lastupdatedate AS quote_time,
+         (SELECT min((n.lastupdatedate, n.seq, n.currentstockprice)) FROM accepted n
+          WHERE n.entityname = a.entityname AND n.lastupdatedate >= a.lastupdatedate + 3600) AS nxt
+  FROM alarms a JOIN accepted t ON t.seq = a.seq
+)
+SELECT seq, entityname, windowtime, rising, price, quote_time, nxt[1] AS outcome_time, nxt[3] AS outcome_price,
+       CASE WHEN price <> 0 THEN (nxt[3] - price) / price END AS price_change
+FROM o"""
+LATE_TICK_CORRECTION_SQL = _GLOBAL + """SELECT entityname, windowtime, window_start,
+  count(*) FILTER (WHERE NOT counted) AS late_ticks, avg(currentstockprice) FILTER (WHERE counted) AS reported_average,
+  count(*) AS all_ticks, avg(currentstockprice) AS corrected_average
+FROM fan GROUP BY ALL HAVING late_ticks > 0"""
+SERIES_GAPS_SQL = f"""WITH {_VALID},
+traded AS (
+  SELECT DISTINCT a.entityname, s.exchange, s.session_id, s.opens_at, s.closes_at
+  FROM accepted a JOIN watchlist w ON w.entityname = a.entityname AND w.active
+  JOIN trading_sessions s ON s.exchange = w.exchange
+), marks AS (
+  SELECT entityname, exchange, session_id, opens_at AS mark FROM traded
+  UNION ALL SELECT entityname, exchange, session_id, closes_at FROM traded
+  UNION ALL SELECT t.entityname, exchange, session_id, lastupdatedate
+  FROM traded t JOIN accepted a ON a.entityname = t.entityname AND a.lastupdatedate BETWEEN opens_at AND closes_at
+), gaps AS (
+  SELECT *, lag(mark) OVER (PARTITION BY entityname, exchange, session_id ORDER BY mark) AS start FROM marks
+)
+SELECT entityname, exchange, start AS gap_start, mark AS gap_end, mark - start AS gap_seconds
+FROM gaps WHERE start IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY entityname, exchange ORDER BY mark - start DESC, start) = 1"""
+
+
 ORACLES = {
+    "daily_price_bars": DAILY_PRICE_BARS_SQL,
+    "alarm_rate_by_hour": ALARM_RATE_BY_HOUR_SQL,
+    "alarm_outcome_job": ALARM_OUTCOMES_SQL,
+    "late_tick_correction_job": LATE_TICK_CORRECTION_SQL,
+    "series_gap_report": SERIES_GAPS_SQL,
     "average_updates_job": AVERAGE_UPDATES_SQL,
     "alarm_job": ALARMS_SQL,
     "alarm_job_entity_clock": ALARMS_ENTITY_CLOCK_SQL,

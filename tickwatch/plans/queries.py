@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwatch.functions import messages
-from tickwatch.plans import incremental, monitor, reports, store, wire as wire_plans
+from tickwatch.plans import follow_up, incremental, monitor, rekey, reports, store, wire as wire_plans
 from tickwatch.schemas import WindowSpec
-from tickwatch.session import work_dir
+from tickwatch.session import checkpoint_root, work_dir
 from tickwatch.sources import quotes, wire
 from tickwatch.sources.tables import read_specs, read_table, table_path
 
@@ -36,6 +36,12 @@ def _scan(spark: SparkSession, base_dir: str, **options):
     return monitor.monitor_scan(spark, base_dir, **options)
 
 
+def _materialized_scan(spark: SparkSession, base_dir: str, **options):
+    """The scan with its first pass written once, for results that read it several times."""
+    checkpoint_root(spark)
+    return _scan(spark, base_dir, **options).materialize()
+
+
 # ------------------------------------------------------------ whole job
 
 def average_updates_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,6 +203,24 @@ def wire_stream_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out.alarms).select("kpartition", "koffset", "entityname", "windowtime", "deviation")
 
 
+def original_deployment_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw-message alarms as the original deployment computed them, to compare before switching over.
+
+    It took a missing price for 0.0, read seconds as milliseconds and had a tolerance of 0.0 for every size.
+    """
+    specs = [WindowSpec(s.windowtime, 0.0, s.grace) for s in read_specs(spark, base_dir)]
+    out = wire_plans.run_wire_job(spark, base_dir, work_dir(spark, "original_replay"), missing_price=0.0, specs=specs,
+                                  time_unit="millis")
+    return spark.read.parquet(out.alarm_rows).select("kpartition", "koffset", "entityname", "windowtime", "deviation")
+
+
+def topic_rekey_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the input topic into 16 partitions keyed by entity; returns where each message went."""
+    out = rekey.run_rekey(spark, read_table(spark, base_dir, "tick_messages"), work_dir(spark, "rekey"))
+    return spark.read.parquet(out.positions).select("kpartition", "koffset", "entityname", "new_key", "new_partition",
+                                                    "new_offset")
+
+
 def message_replay_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per partition: replayed copies and missing offsets in the landed messages."""
     return wire_plans.replay_check(read_table(spark, base_dir, "tick_messages"))
@@ -373,6 +397,36 @@ def tolerance_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tolerance_what_if(_scan(spark, base_dir))
 
 
+# ------------------------------------------------------------ looking back
+
+def daily_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity and UTC day: opening, highest, lowest and closing price, and the change from the previous close."""
+    return follow_up.price_bars(_scan(spark, base_dir))
+
+
+def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity and exchange: the longest stretch of trading hours without an accepted tick."""
+    return follow_up.longest_gaps(_scan(spark, base_dir), read_table(spark, base_dir, "watchlist"),
+                                  read_table(spark, base_dir, "trading_sessions"))
+
+
+def alarm_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per size and UTC hour: average updates, alarms and their ratio."""
+    return follow_up.alarm_rate_by_hour(_scan(spark, base_dir))
+
+
+def alarm_outcome_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each alarm with what the entity's price was an hour later."""
+    return follow_up.alarm_outcomes(_materialized_scan(spark, base_dir))
+
+
+def late_tick_correction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows whose stored average misses late ticks, with the corrected average; also writes the corrected table."""
+    scan = _materialized_scan(spark, base_dir)
+    out = follow_up.run_late_correction(spark, scan, monitor.window_average(scan), work_dir(spark, "late_ticks"))
+    return spark.read.parquet(out.corrections)
+
+
 # ------------------------------------------------------------ single stages
 
 def tick_scan(spark: SparkSession, base_dir: str) -> DataFrame:
