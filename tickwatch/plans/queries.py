@@ -57,38 +57,38 @@ def alarm_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alarms of the whole job, as a lazy DataFrame (nothing written)."""
-    return monitor.alarm_rows(_scan(spark, base_dir))
+    """Alarms of the whole job, without writing its outputs."""
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir))
 
 
 def alarm_job_entity_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarms with each entity's own clock for the grace rule, so one entity never makes another's ticks late."""
-    return monitor.alarm_rows(_scan(spark, base_dir, clock="entity"))
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir, clock="entity"))
 
 
 def alarm_job_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarms with quote times read as milliseconds, as a deployment that misread seconds computed them."""
-    return monitor.alarm_rows(_scan(spark, base_dir, time_unit="millis"))
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir, time_unit="millis"))
 
 
 def alarm_job_shipped_tolerance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarms with tolerance 0.0 for every size: every defined, non-negative deviation alarms."""
-    return monitor.alarm_rows(_scan(spark, base_dir, tolerance=0.0))
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir, tolerance=0.0))
 
 
 def alarm_job_custom_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarms for window sizes and tolerances given as parameters instead of the window_specs table."""
-    return monitor.alarm_rows(_scan(spark, base_dir, specs=CUSTOM_WINDOW_SPECS))
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir, specs=CUSTOM_WINDOW_SPECS))
 
 
 def average_updates_entity_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average updates with each entity's own clock for the grace rule."""
-    return monitor.average_rows(_scan(spark, base_dir, clock="entity"))
+    return monitor.average_rows(_materialized_scan(spark, base_dir, clock="entity"))
 
 
 def average_updates_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average updates with quote times read as milliseconds."""
-    return monitor.average_rows(_scan(spark, base_dir, time_unit="millis"))
+    return monitor.average_rows(_materialized_scan(spark, base_dir, time_unit="millis"))
 
 
 def daily_incremental_alarm_job(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAILY_RUN) -> DataFrame:
@@ -135,12 +135,12 @@ def latest_tick(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last emitted average per (entity, size), as the alarm stage's lookup holds it at the end."""
-    return monitor.latest_average(_scan(spark, base_dir))
+    return monitor.latest_average(_materialized_scan(spark, base_dir))
 
 
 def relative_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every average update with the series' previous average and the relative deviation."""
-    return monitor.deviation_rows(_scan(spark, base_dir))
+    return monitor.deviation_rows(_materialized_scan(spark, base_dir))
 
 
 def grace_dropped_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,12 +171,12 @@ def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 def average_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The averages output as keyed JSON messages, written to a topic folder."""
-    return _written(spark, messages.average_messages(monitor.average_rows(_scan(spark, base_dir))), "averages_topic")
+    return _written(spark, messages.average_messages(monitor.average_rows(_materialized_scan(spark, base_dir))), "averages_topic")
 
 
 def alarm_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alarms output as keyed JSON messages, written to a topic folder."""
-    return _written(spark, messages.alarm_messages(monitor.alarm_rows(_scan(spark, base_dir))), "alarms_topic")
+    return _written(spark, messages.alarm_messages(monitor.alarm_rows(_materialized_scan(spark, base_dir))), "alarms_topic")
 
 
 def dedup_stream_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,32 +354,32 @@ def approx_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_deviation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per size: p50, p90 and p99 of finite deviations within 0.5% relative error."""
-    return reports.approx_deviation_quantiles(_scan(spark, base_dir))
+    return reports.approx_deviation_quantiles(_materialized_scan(spark, base_dir))
 
 
 def alarm_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (entity, size, UTC day): alarms, infinite alarms and the largest finite deviation."""
-    return reports.alarm_counts_daily(_scan(spark, base_dir))
+    return reports.alarm_counts_daily(_materialized_scan(spark, base_dir))
 
 
 def top_movers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (UTC day, size): the five entities whose average moved most."""
-    return reports.top_movers_daily(_scan(spark, base_dir))
+    return reports.top_movers_daily(_materialized_scan(spark, base_dir))
 
 
 def cross_window_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks that alarmed in every window size at once."""
-    return reports.cross_window_alarms(_scan(spark, base_dir))
+    return reports.cross_window_alarms(_materialized_scan(spark, base_dir))
 
 
 def alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive alarming updates of a series, reported once each."""
-    return reports.alarm_episodes(_scan(spark, base_dir))
+    return reports.alarm_episodes(_materialized_scan(spark, base_dir))
 
 
 def series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per series (entity, size): updates, windows, alarms, last average, largest deviation."""
-    return reports.series_summary(_scan(spark, base_dir))
+    return reports.series_summary(_materialized_scan(spark, base_dir))
 
 
 def busiest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,12 +389,12 @@ def busiest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tolerance_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per size: the exact 99th-percentile deviation and the alarms at it and now."""
-    return reports.tolerance_calibration(_scan(spark, base_dir))
+    return reports.tolerance_calibration(_materialized_scan(spark, base_dir))
 
 
 def tolerance_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarm counts per size under a grid of candidate tolerances."""
-    return reports.tolerance_what_if(_scan(spark, base_dir))
+    return reports.tolerance_what_if(_materialized_scan(spark, base_dir))
 
 
 # ------------------------------------------------------------ looking back
@@ -412,7 +412,7 @@ def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alarm_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per size and UTC hour: average updates, alarms and their ratio."""
-    return follow_up.alarm_rate_by_hour(_scan(spark, base_dir))
+    return follow_up.alarm_rate_by_hour(_materialized_scan(spark, base_dir))
 
 
 def alarm_outcome_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,29 +493,29 @@ def grace_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every running tumbling-window average update (lazy; nothing written)."""
-    return monitor.average_rows(_scan(spark, base_dir))
+    """Every running tumbling-window average update, without writing the job's outputs."""
+    return monitor.average_rows(_materialized_scan(spark, base_dir))
 
 
 def multi_window_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """The averages of all window sizes in one output, one scan for all sizes."""
-    return monitor.average_rows(_scan(spark, base_dir))
+    return monitor.average_rows(_materialized_scan(spark, base_dir))
 
 
 def previous_average_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average updates with the series' previous average; a series' first update has none."""
-    dev = monitor.deviation_rows(_scan(spark, base_dir))
+    dev = monitor.deviation_rows(_materialized_scan(spark, base_dir))
     return dev.select("seq", "entityname", "windowtime", "stockpriceavg", "previousavg")
 
 
 def tolerance_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deviations at or above their size's tolerance (lazy; nothing written)."""
-    return monitor.alarm_rows(_scan(spark, base_dir))
+    """Deviations at or above their size's tolerance, without writing the job's outputs."""
+    return monitor.alarm_rows(_materialized_scan(spark, base_dir))
 
 
 def series_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average updates with their series key: the JSON-quoted entity then the size."""
     from tickwatch.functions.expressions import series_key as key
 
-    avg = monitor.average_rows(_scan(spark, base_dir))
+    avg = monitor.average_rows(_materialized_scan(spark, base_dir))
     return avg.select("seq", "windowtime", key("entityname", "windowtime").alias("series_key"))
