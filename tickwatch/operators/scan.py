@@ -44,11 +44,15 @@ CARRY, SERIES_CARRY, TICK = 0, 1, 2
 PRICE_TYPE = T.DecimalType(28, 18)
 SUM_TYPE = T.DecimalType(38, 18)
 
-# Average number of ticks per bucket. Buckets are ranges of the order
-# column, so bursts make some buckets denser; many buckets share one shuffle
-# partition, which keeps partitions even.
+# Average number of ticks per bucket. Many buckets share one shuffle partition,
+# which keeps partitions even.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+# Bucket borders: about how many order values are sampled, and into how many
+# stretches of equal tick count each scope is cut before the cuts of equal width.
+ORDER_SAMPLE = 100_000
+STRETCHES = 16
+
 
 def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
@@ -179,18 +183,43 @@ class MonitorScan:
 
     @cached_property
     def _bucketed(self) -> DataFrame:
-        """Valid ticks with their bucket, a range of the order column."""
+        """Valid ticks with their bucket, a range of the order column.
+
+        Knots at even ranks of a sample cut each scope's orders into stretches
+        with about as many ticks each, and every stretch is cut into parts of
+        equal width. So neither gaps nor outlying values fill a single bucket.
+        The sample is chosen by hash: the same ticks always get the same buckets.
+        """
         base = self._base
-        n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(F.count(F.lit(1)) / F.lit(self.rows_per_bucket)))
-        span = F.max("_o") - F.min("_o") + F.lit(1)
-        stats = base.agg(
-            F.struct(
-                F.min("_o").alias("lo"),
-                F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long").alias("width"),
-            )
-        ).scalar()
-        bucket = F.floor((F.col("_o") - stats.getField("lo")) / stats.getField("width")).cast("long")
-        return base.withColumn("_b", bucket)
+        n = F.count(F.lit(1))
+        n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(n / F.lit(self.rows_per_bucket)))
+        every = F.greatest(F.lit(1), F.ceil(n / F.lit(ORDER_SAMPLE)))
+        rates = base.agg(F.struct(every.alias("every"), (n_buckets * every / n).alias("buckets_per_order"))).scalar()
+        sample = base.where(F.pmod(F.xxhash64("_o"), rates.getField("every")) == 0)
+        found = sample.groupBy("_scope").agg(F.sort_array(F.collect_set("_o")).alias("_orders"))
+        # The outermost thousandth on each side is left out; what lies beyond joins the first or last part.
+        ranks = [0.001 + 0.998 * i / STRETCHES for i in range(STRETCHES + 1)]
+        cuts = found.select("_scope", F.struct(
+            F.array(*[F.get("_orders", F.floor((F.size("_orders") - 1) * F.lit(r)).cast("int")) for r in ranks])
+            .alias("knots"),
+            F.ceil(F.size("_orders") * rates.getField("buckets_per_order") / STRETCHES).alias("parts"),
+        ).alias("_cuts"))
+        if self.layout.scope:
+            # One row per scope (topic partition); a scope too small for the sample is one bucket.
+            cuts = cuts.withColumnRenamed("_scope", "_s")
+            rows = base.join(F.broadcast(cuts), F.col("_scope").eqNullSafe(F.col("_s")), "left").drop("_s")
+        else:
+            rows = base.withColumn("_cuts", cuts.select("_cuts").scalar())
+        knots, parts = F.col("_cuts.knots"), F.col("_cuts.parts")
+        stretch = sum((F.when(F.col("_o") >= F.get(knots, F.lit(i)), 1).otherwise(0) for i in range(1, STRETCHES)),
+                      F.lit(0))
+        rows = rows.withColumn("_stretch", stretch)
+        low = F.get(knots, F.col("_stretch")).cast("double")
+        high = F.get(knots, F.col("_stretch") + 1).cast("double")
+        part = F.floor((F.col("_o").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * parts)
+        part = F.greatest(F.lit(0), F.least(part, parts - 1))
+        return rows.withColumn("_b", F.coalesce(F.col("_stretch") * parts + part, F.lit(0)).cast("long")) \
+            .drop("_cuts", "_stretch")
 
     # ---------------------------------------------------------- pass 1: dedup
 

@@ -7,9 +7,9 @@
   geometrically (as in DDSketch, Masson et al., VLDB 2019), so the bucket
   that holds a rank gives the value with a relative error of at most ``alpha``.
   Zero has its own bucket and is reported exactly.
-* ``nearest_rank``: the exact ceil(q * n)-th smallest value, found in two
-  passes: the histogram above locates the bucket holding the rank, then only
-  that bucket's distinct values are counted.
+* ``nearest_rank``: the exact ceil(q * n)-th smallest value: the histogram
+  above locates the bucket holding the rank, and counts over ever narrower
+  ranges find the value in it.
 
 All three are aggregates whose intermediate tables are small (counters per
 partition, buckets per group), so no group is ever gathered into one task.
@@ -24,9 +24,14 @@ from typing import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from tickwatch.session import checkpoint_root
+
 # Bucket index used for +Infinity, above every finite bucket.
 INF_BUCKET = 1 << 40
 
+# Parts that one step of ``nearest_rank`` cuts the remaining range into.
+RANGE_PARTS = 1 << 16
+
 
 def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     """(column, estimate) for the keys that survive Misra-Gries with ``k`` counters.
@@ -131,18 +136,34 @@ def log_histogram_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs
 
 
 def nearest_rank(df: DataFrame, groups: Sequence[str], value: str, q: float, alpha: float = 0.005) -> DataFrame:
-    """Per group: n and the exact ceil(q n)-th smallest non-null, non-NaN value."""
+    """Per group: n and the exact ceil(q n)-th smallest non-null, non-NaN value.
+
+    The range that holds the rank is narrowed in steps: to one bucket of the
+    histogram, then to one of ``RANGE_PARTS`` equal parts of what is left,
+    until a single value remains. Values are only counted per part, never
+    sorted. The groups must be few (one row each is broadcast), and ``df``
+    should be cheap to read again.
+    """
+    checkpoint_root(df.sparkSession)
     gamma = _gamma(alpha)
-    hit = _locate(_bucket_counts(df, groups, value, gamma), groups, [q])
-    # Second pass: only the rows of the bucket that holds the rank.
-    target = hit.select(*groups, "n", "_k", "_bucket", "_below")
-    vals = (
-        df.where(F.col(value).isNotNull() & ~F.isnan(value))
-        .select(*groups, F.col(value).alias("_v"), _bucket(F.col(value), gamma).alias("_bucket"))
-        .join(target, [*groups, "_bucket"], "inner")
-        .groupBy(*groups, "n", "_k", "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    values = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(*groups, F.col(value).alias("_v"))
+    hit = _locate(_bucket_counts(df, groups, value, gamma), groups, [q]).drop("q", "_qi")
+    found = (
+        values.withColumn("_bucket", _bucket(F.col("_v"), gamma))
+        .join(F.broadcast(hit), [*groups, "_bucket"])
+        .groupBy(*groups, "n", "_k", "_below").agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+        .checkpoint()
     )
-    w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vals.select("*", (F.col("_below") + F.sum("_c").over(w)).alias("_cum"))
-    found = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-    return found.select(*groups, "n", F.col("_v").alias("value"))
+    up_to_part = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    while not found.where("_low < _high").isEmpty():
+        share = (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+        part = F.when(F.col("_low") < F.col("_high"), F.floor(share * RANGE_PARTS)).otherwise(0)
+        counts = (
+            values.join(F.broadcast(found), groups).where("_v between _low and _high")
+            .groupBy(*groups, "n", "_k", "_below", part.alias("_part"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+            .withColumn("_cum", F.col("_below") + F.sum("_c").over(up_to_part))
+        )
+        found = counts.where("_cum >= _k and _cum - _c < _k").select(
+            *groups, "n", "_k", (F.col("_cum") - F.col("_c")).alias("_below"), "_low", "_high").checkpoint()
+    return found.select(*groups, "n", F.col("_low").alias("value"))
