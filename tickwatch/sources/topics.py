@@ -8,39 +8,53 @@ either source the same way. Writing takes ``key`` and ``value`` columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from dataclasses import dataclass, field
+from typing import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 KAFKA_COLUMNS = {"partition": "kpartition", "offset": "koffset", "key": "msg_key", "value": "msg_value",
                  "timestamp": "msg_timestamp"}
 
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("kpartition", T.IntegerType()),
+    T.StructField("koffset", T.LongType()),
+    T.StructField("msg_key", T.BinaryType()),
+    T.StructField("msg_value", T.BinaryType()),
+    T.StructField("msg_timestamp", T.TimestampType()),
+])
+
+
+@dataclass(frozen=True)
+class Topic:
+    """Where a topic is: a Spark format, its options and, for folders, the path.
+
+    ``Topic("kafka", options={...})`` needs the Kafka connector and options
+    such as ``kafka.bootstrap.servers`` with ``subscribe`` and
+    ``startingOffsets`` to read, or ``topic`` to write. ``mode`` is the save
+    mode: a topic grows, but a job may replace a folder of its own.
+    """
+
+    fmt: str = "parquet"
+    path: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "append"
+
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
     """Rename Spark's Kafka source columns to the message layout."""
     return df.select(*[F.col(src).alias(dst) for src, dst in KAFKA_COLUMNS.items()])
 
 
-def read_topic(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
-               options: dict[str, str] | None = None, stream: bool = False) -> DataFrame:
-    """Messages of a topic, in batch or as a stream.
-
-    ``fmt="kafka"`` needs the Kafka connector and ``options`` such as
-    ``kafka.bootstrap.servers``, ``subscribe`` and ``startingOffsets``
-    (``earliest`` reads from the start, as the monitor does); any other
-    format reads ``path`` with the message columns.
-    """
-    reader = spark.readStream if stream else spark.read
-    reader = reader.format(fmt).options(**(options or {}))
-    if fmt == "kafka":
+def read_topic(spark: SparkSession, topic: Topic, stream: bool = False) -> DataFrame:
+    """The messages of a topic in the message layout, in batch or as a stream."""
+    reader = (spark.readStream if stream else spark.read).format(topic.fmt).options(**topic.options)
+    if topic.fmt == "kafka":
         return from_kafka_columns(reader.load())
-    return reader.load(path) if path else reader.load()
-
-
-def write_topic(df: DataFrame, fmt: str = "parquet", path: str | None = None,
-                options: dict[str, str] | None = None) -> None:
-    """Append (key, value) messages to a topic or a folder."""
-    out = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
-    writer = out.write.format(fmt).options(**(options or {}))
-    if fmt == "kafka":
-        writer.save()
-    else:
-        writer.mode("append").save(path)
+    return reader.schema(MESSAGE_SCHEMA).load(topic.path)
+
+
+def write_topic(df: DataFrame, topic: Topic) -> None:
+    """Send the (key, value) messages of ``df`` to a topic or a folder."""
+    messages = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    messages.write.format(topic.fmt).options(**topic.options).mode(topic.mode).save(topic.path)
