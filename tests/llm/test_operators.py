@@ -172,6 +172,33 @@ def test_nearest_vectors_recall(spark):
     assert set(found) == set(range(0, 600, 50)) and hits >= 0.9 * 60
 
 
+@pytest.mark.parametrize("n", [2, 8, 14])
+def test_few_vectors_meet_all_others(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, F.lit(True), k=10).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    for q in range(n):
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        assert [found[q][rank] for rank in sorted(found[q])] == [i for i in np.argsort(distance).tolist() if i != q][:10]
+
+
+def test_vectors_beside_a_dense_cluster_meet_it(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 16))
+    x[:300] = x[0] + 1e-6 * rng.normal(size=(300, 16))
+    x[300:340] = x[0] + 0.3 * rng.normal(size=(40, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id").between(300, 339), k=5, curves=1).collect()
+    hits = 0
+    for q in range(300, 340):
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance)[:5].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 100  # most of them on a single curve
+
+
 def test_main_text(spark):
     html = ('<html><body><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>'
             "<article><h1>Title &amp; more</h1><p>First  long paragraph, with words, and more words in it.<p>Second one,\n with "

@@ -88,7 +88,8 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 10, curves:
     without any structure; clustered vectors allow far more ranges. Ranges are
     split into chunks of about ``chunk_rows`` vectors, so a task's work is
     bounded. Of vectors with equal components only the ``k`` + 1 with the
-    smallest ids can be an answer, so only these are compared.
+    smallest ids can be an answer, so only these are compared. A table with
+    few vectors is one range, so every query meets at least ``k`` others or all.
     """
     spark = vectors.sparkSession
     usable = (F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -127,11 +128,13 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 10, curves:
     table, queries = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/queries")
     shares = [i / ranges for i in range(1, ranges)]
     n, *borders = table.select(F.count("*"), *[F.percentile_approx(f"key{c}", shares, 10_000) for c in range(curves)]).first()
+    # Repeated borders would number ranges that hold nothing, and part neighbours.
+    borders = [sorted(set(b)) if n > ranges * (k + 1) else [] for b in borders]
     chunks = -(-n // (ranges * chunk_rows))
 
     def in_range(c: int) -> F.Column:
         """The range of curve ``c`` that a row lies in."""
-        return F.size(F.filter(F.array(*[F.lit(int(b)) for b in borders[c]]), lambda b: b < F.col(f"key{c}")))
+        return F.size(F.filter(F.array(*[F.lit(int(b)) for b in borders[c]]).cast("array<bigint>"), lambda b: b < F.col(f"key{c}")))
 
     at = F.explode(F.array(*[F.struct(F.lit(c).alias("curve"), in_range(c).alias("range")) for c in range(curves)]))
     placed = table.select("id", "v", at.alias("at"), F.pmod(F.xxhash64("id"), F.lit(chunks)).alias("chunk"))
