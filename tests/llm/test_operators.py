@@ -134,6 +134,23 @@ def test_pseudonyms_keep_format_and_link():
     assert [f["kind"] for f in found] == ["card", "card", "date", "mail"] and "not 1999-02-30" in new and "id4418452524842581" in new
 
 
+@pytest.mark.parametrize(("text", "values"), [
+    # Made-up or published example numbers.
+    ("pay 4111 1111 1111 1111 123 now", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+    ("4111-1111-1111-1111 1", ["4111-1111-1111-1111"]),
+    ("3782 822463 10005 1234", ["3782 822463 10005"]),
+    *((f"no {n} 4111 1111 1111 1111", ["4111 1111 1111 1111"]) for n in range(10, 18)),
+    ("BE68 5390 0754 7034 EUR", ["BE68 5390 0754 7034"]),
+    ("BE68 5390 0754 7034 EURO 100", ["BE68 5390 0754 7034"]),
+    ("born 1985-03-12T10:00", ["1985-03-12"]),
+    ("1985-03-12Test", []),
+])
+def test_values_before_other_text_are_found(text, values):
+    new, found = pseudonyms.replace_personal(text, b"made-up key")
+    assert [text[f["start"]:f["end"]] for f in found] == values and not any(v in new for v in values)
+
+
 def test_packed_pieces_hold_every_id_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer

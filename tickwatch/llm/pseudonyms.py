@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from ipaddress import IPv4Address
+from itertools import islice, takewhile
 from math import isqrt
 
 import pyarrow as pa
@@ -164,26 +165,70 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 
 
+#: What may not follow a value. A date may be followed by the T of a time.
+NO_END = {kind: r"(?![A-Za-z0-9_])" for kind in KINDS} | {"date": r"(?!(?![Tt][0-9]{2})[A-Za-z0-9_])"}
+#: Four groups of four digits, the form in which most card numbers are written.
+EVEN_CARD = re.compile(r"[0-9]{4}([ -]?)[0-9]{4}(?:\1[0-9]{4}){2}")
+
+
 @lru_cache(maxsize=1)
 def _search() -> re.Pattern:
     """One expression that starts where any kind can start and offers every kind there."""
-    kinds = "".join(rf"(?=(?P<{k}>(?:{p})(?![A-Za-z0-9_]))?)" for k, (p, _) in KINDS.items())
+    kinds = "".join(rf"(?=(?P<{k}>(?:{p}){NO_END[k]})?)" for k, (p, _) in KINDS.items())
     return re.compile(rf"(?<![A-Za-z0-9_])(?=[+(0-9]|[A-Z]{{2}}[0-9]{{2}}|[A-Za-z0-9._%+-]+@){kinds}")
 
 
+def _whole(m: re.Match, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the first kind whose longest match passes its check."""
+    for kind, (_, change) in KINDS.items():
+        new = change(m[kind], key) if m[kind] else None
+        if new is not None:
+            return kind, m.start() + len(m[kind]), new
+    return None
+
+
+def _shorter(m: re.Match, key: bytes) -> Iterator[tuple[str, int, str]]:
+    """The same for what is left of a match without its last groups, longest first: a number may follow a number."""
+    for kind in ("account", "card", "phone"):
+        text, (pattern, change) = m[kind] or "", KINDS[kind]
+        for cut in reversed([c.start() for c in re.finditer(r"(?<=[A-Za-z0-9])[^A-Za-z0-9]", text)]):
+            new = change(text[:cut], key) if re.fullmatch(pattern, text[:cut]) else None
+            if new is not None:
+                yield kind, m.start() + cut, new
+
+
+def _value(places: list[re.Match], i: int, key: bytes) -> tuple[str, int, str] | None:
+    """The value that starts at a place.
+
+    A shortened match can pass its check by chance and end inside the value
+    that follows. So it counts only if no whole match starts in it and ends
+    after it, or if it is a card number in its usual form.
+    """
+    whole = _whole(places[i], key)
+    if whole:
+        return whole
+    found = list(_shorter(places[i], key))
+    for kind, end, new in found:
+        if kind == "card" and EVEN_CARD.fullmatch(places[i].string, places[i].start(), end):
+            return kind, end, new
+    for kind, end, new in found:
+        inside = takewhile(lambda m, end=end: m.start() < end, islice(places, i + 1, None))
+        if not any(later and later[1] > end for later in (_whole(m, key) for m in inside)):
+            return kind, end, new
+    return None
+
+
 def replace_personal(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and kind and place (in characters of the input) of what was replaced."""
     out, found, at = [], [], 0
-    for m in _search().finditer(text):
-        if m.start() < at:
-            continue
-        for kind, (_, change) in KINDS.items():
-            new = change(m[kind], key) if m[kind] else None
-            if new is not None:
-                out += [text[at:m.start()], new]
-                at = m.start() + len(m[kind])
-                found.append({"kind": kind, "start": m.start(), "end": at})
-                break
+    places = list(_search().finditer(text))
+    for i, m in enumerate(places):
+        value = _value(places, i, key) if m.start() >= at else None
+        if value:
+            kind, end, new = value
+            out += [text[at:m.start()], new]
+            at = end
+            found.append({"kind": kind, "start": m.start(), "end": end})
     return "".join([*out, text[at:]]), found
 
 
