@@ -9,6 +9,7 @@ executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.llm.benchmark_filter import remove_contaminated
 from tickwatch.llm.packing import pack_documents, word_tokenizer
@@ -26,9 +27,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near duplicates keep the row with the smallest id.
+
+    Rows are told apart by a key of their own, written with them, so rows
+    without an id and rows with equal ids count too. A row without an id is
+    kept only if no row of its group has one.
+    """
+    path = f"{work_dir(spark, 'one-of-each-group')}/rows"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = similar_documents(rows.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = (rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first.row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

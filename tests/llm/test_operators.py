@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from tickwatch.llm import pseudonyms, secrets
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
 from tickwatch.llm.main_text import extract_main_text
@@ -72,6 +73,15 @@ def test_similar_documents_match_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = [sentence(random.Random(i), 50) for i in range(4)]
+    rows = [(7, text[0]), (7, text[0]), (3, text[0]), (None, text[0]), (None, text[1]), (None, text[2]), (None, text[2]),
+            (9, text[3]), (9, text[3]), (4, None), (None, ""), (None, "")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    want = [(3, text[0]), (None, text[1]), (None, text[2]), (9, text[3]), (4, None), (None, ""), (None, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(2)
     for text in [b"", b"a", b"aaaa", b"banana", *(bytes(rng.choices(b"ab\x00\xff", k=rng.randint(2, 80))) for _ in range(100))]:
