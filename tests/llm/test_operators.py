@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
-from tickwatch.llm import pseudonyms, secrets
+from tickwatch.llm import pseudonyms, repeated_text, secrets
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.nearest_vectors import nearest_vectors
@@ -88,18 +88,34 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_text_matches_brute_force(docs, texts):
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 1000])
+def test_repeated_text_matches_brute_force(docs, texts, shard_bytes):
     seen = {}
     data = {i: t.encode() for i, t in texts.items()}
     for b in data.values():
         for k in range(len(b) - 99):
             seen[b[k:k + 100]] = seen.get(b[k:k + 100], 0) + 1
-    for r in remove_repeated_text(docs, length=100).collect():
+    for r in remove_repeated_text(docs, length=100, shard_bytes=shard_bytes).collect():
         b = data[r.doc_id]
         gone = {j for k in range(len(b) - 99) if seen[b[k:k + 100]] > 1 for j in range(k, k + 100)}
         assert r.kept == bytes(x for j, x in enumerate(b) if j not in gone) and r.n_bytes == len(b)
 
 
+def test_no_suffix_array_exceeds_its_bound(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = sentence(rng, 60)
+    rows = [(i, f"{sentence(rng, 30)} {passage} {sentence(rng, 30)}") for i in range(60)]
+
+    def bounded(texts, length, search=repeated_text.repeated_windows):
+        assert sum(map(len, texts)) <= 10_000
+        return search(texts, length)
+
+    monkeypatch.setattr(repeated_text, "repeated_windows", bounded)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.kept.decode() for r in remove_repeated_text(table, length=100, shard_bytes=5000).collect()}
+    assert all(len(kept[i]) <= len(text) - len(passage) and passage[:100] not in kept[i] for i, text in rows)
+
+
 def test_benchmark_windows(spark):
     items = spark.createDataFrame([(1, "One two, THREE four five"), (2, "alpha beta"), (3, None), (None, "gamma delta")],
                                   "item_id long, text string")

@@ -8,15 +8,18 @@ can be compared apart from all others.
 
 Segments that occur twice as a whole are repeated. Where different segments
 share an anchor, as at the borders of a copied passage, one text of each goes
-to a shard, whose suffix array shows which of their windows repeat.
+to a shard, whose suffix array shows which of their windows repeat. An anchor
+with more text than a shard should hold, as in a passage that very many
+documents copy, has its windows counted by their hashes instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from tickwatch.llm.text_arrays import span_hashes, text_blocks, utf8, with_text_
 from tickwatch.session import work_dir
 
 ANCHOR = 32
+#: Bytes of text whose windows form one batch.
+WINDOW_BLOCK = 1 << 18
 SEGMENTS_DDL = "segments array<struct<anchor:bigint,content:bigint,at:int,n:int>>"
 KEPT_DDL = "doc_id bigint, kept binary, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>"
 
@@ -81,6 +86,38 @@ def repeated_windows(texts: list[bytes], length: int) -> list[list[tuple[int, in
     return out
 
 
+def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Place and hash of every window of the pieces of text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "bytes", WINDOW_BLOCK):
+                sizes = pc.binary_length(block.column("bytes")).to_numpy()
+                data = np.frombuffer(b"".join(block.column("bytes").to_pylist()), np.uint8)
+                n, offsets = sizes - length + 1, np.r_[0, np.cumsum(sizes, dtype=np.int64)[:-1]]
+                row = np.repeat(np.arange(len(n)), n)
+                inside = np.arange(len(row)) - np.repeat(np.r_[0, np.cumsum(n, dtype=np.int64)[:-1]], n)
+                first = offsets[row] + inside
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id").take(pa.array(row)), pa.array(block.column("at").to_numpy()[row] + inside, pa.int64()),
+                     pa.array(span_hashes(data, first, first + length).astype(np.int64))], names=["doc_id", "start", "hash"])
+
+    return run
+
+
+def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The byte spans under each document's sorted window starts, one for each run of neighbouring windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch.column("starts")
+            row, at = pc.list_parent_indices(starts).to_numpy(), starts.flatten().to_numpy()
+            new = np.r_[True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)][:len(at)]
+            last = np.r_[new[1:], True][:len(at)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[new])), pa.array(at[new]),
+                                              pa.array(at[last] + length)], names=["doc_id", "start", "end"])
+
+    return run
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's sorted spans and cut them out of its text."""
     for batch in batches:
@@ -113,7 +150,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
     else in the corpus, in the same document too; strings are judged on the
     input. ``kept`` is binary, since a border can fall inside a character.
     Null and empty texts keep nothing. Ids must be unique. Other columns are
-    ignored. ``shard_bytes`` is the text that one suffix array is made of.
+    ignored. ``shard_bytes`` is about the text that one suffix array is made of.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
@@ -142,12 +179,20 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
     kinds.write.parquet(f"{path}/kinds")
     kinds = spark.read.parquet(f"{path}/kinds")
 
-    # One text of each segment whose anchor has several; a document's list is bounded by its length.
-    places = kinds.where("differ").groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "content", "first.at", "first.n")).alias("places"))
-    n_shards = -(-(kinds.where("differ").agg(F.sum(F.col("first.n") + length)).first()[0] or 0) // shard_bytes) or 1
-    piece = F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("n") + length - 1)
-    pieces = (rows.join(places, "doc_id").select("text", F.inline("places"))
-              .select("anchor", "content", piece.alias("bytes"), F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")))
+    differ = kinds.where("differ")
+    sizes = differ.groupBy("anchor").agg(F.sum(F.col("first.n") + length).alias("size"))
+    sizes.where(F.col("size") > shard_bytes).select("anchor").write.parquet(f"{path}/large")
+    large = F.broadcast(spark.read.parquet(f"{path}/large"))  # at most one anchor for every shard_bytes of text
+
+    def pieces(of: DataFrame) -> DataFrame:
+        """One text of each segment; a document's list is bounded by its length."""
+        places = of.groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "content", "first.at", "first.n")).alias("places"))
+        piece = F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("n") + length - 1)
+        return rows.join(places, "doc_id").select("doc_id", "text", F.inline("places")).withColumn("bytes", piece).drop("text")
+
+    few = differ.join(large, "anchor", "left_anti")
+    n_shards = -(-(few.agg(F.sum(F.col("first.n") + length)).first()[0] or 0) // shard_bytes) or 1
+    sharded = pieces(few).select("anchor", "content", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
 
     def search(table: pa.Table) -> pa.Table:
         ranges = repeated_windows(table["bytes"].to_pylist(), length)
@@ -156,11 +201,19 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
         return pa.table({"anchor": table["anchor"].take(pa.array(row)), "content": table["content"].take(pa.array(row)),
                          "low": pa.array([a for a, _ in flat], pa.int32()), "high": pa.array([b for _, b in flat], pa.int32())})
 
-    partly = pieces.groupBy("shard").applyInArrow(search, "anchor long, content long, low int, high int")
+    partly = sharded.groupBy("shard").applyInArrow(search, "anchor long, content long, low int, high int")
     partly = partly.join(kinds.where("times = 1").select("anchor", "content", "first"), ["anchor", "content"])
     whole = found.join(kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"])
     spans = (whole.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("n") + length - 1).alias("end"))
              .union(partly.select("first.doc_id", F.col("first.at") + F.col("low"), F.col("first.at") + F.col("high") + length - 1)))
+    if not large.isEmpty():
+        (pieces(differ.join(large, "anchor", "left_semi")).select("doc_id", "at", "bytes")
+         .mapInArrow(_windows(length), "doc_id long, start long, hash long").write.parquet(f"{path}/windows"))
+        windows = spark.read.parquet(f"{path}/windows")
+        windows.groupBy("hash").count().where("count > 1").select("hash").write.parquet(f"{path}/repeated")
+        starts = (windows.join(spark.read.parquet(f"{path}/repeated"), "hash").groupBy("doc_id")
+                  .agg(F.sort_array(F.collect_list("start")).alias("starts")))
+        spans = spans.union(starts.mapInArrow(_runs(length), "doc_id long, start long, end long"))
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     return rows.join(spans, "doc_id", "left").mapInArrow(_cut_out, KEPT_DDL)
