@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
 from tickwatch.llm import pseudonyms, repeated_text, secrets
+from tickwatch.llm import similar_documents as similar
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.nearest_vectors import nearest_vectors
@@ -56,7 +57,7 @@ def test_shards_are_even_and_slots_gapless(docs, texts):
     assert shard_documents(docs.limit(0)).count() == 0
 
 
-def test_similar_documents_match_brute_force(docs, texts):
+def groups_by_brute_force(texts):
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", t.lower())
@@ -69,8 +70,28 @@ def test_similar_documents_match_brute_force(docs, texts):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_similar_documents_match_brute_force(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+    assert got == groups_by_brute_force(texts)
+
+
+def test_documents_with_one_template(spark, monkeypatch):
+    rng = random.Random(6)
+    template = sentence(rng, 100)
+    texts = {i: f"{template} {sentence(rng, rng.choice([5, 10, 15, 20, 80]))}" for i in range(150)}
+    texts |= {i + 150: f"{texts[i]} {sentence(rng, 8)}" for i in range(0, 150, 3)}
+
+    def bounded(members, queries, percent, search=similar.link_part):
+        assert len(queries) == 1
+        return search(members, queries, percent)
+
+    monkeypatch.setattr(similar, "link_part", bounded)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table, part_rows=20).collect()}
+    assert got == groups_by_brute_force(texts)
 
 
 def test_one_row_of_each_group_stays(spark):

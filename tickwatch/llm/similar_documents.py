@@ -8,10 +8,14 @@ subgroups of similar size, whose tokens are united; a query document can only
 be similar to members of a subgroup whose union holds enough of its tokens,
 and only those subgroups are opened and compared exactly.
 
-The first queries are the groups' smallest documents. Where they do not link
-to a member, that member is compared with the rest of its group in turn, so
-no link depends on the choice of the first document. Large groups are split
-into parts that different tasks search.
+The queries are the groups' smallest documents; large groups are split into
+parts that different tasks search. Documents that do not link to any of them
+are grouped anew while groups stay large.
+
+Links between documents of different leaders are then found by their rarest
+shingles: two similar sets share one among the first of each in any common
+order. With rare ones first, documents that only have a template in common
+never meet, so neither tasks nor rows grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,10 @@ WORD_BYTES = byte_table([(0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF)])
 #: Keys of three minimum hashes each. Two documents at a similarity of 0.8 share none of 40 with a probability of 4e-13.
 KEYS, HASHES = 40, 3
 SUBGROUP = 16
+#: How often large groups are searched with new leaders.
+ROUNDS = 4
+#: Shingles are counted by so many leading bits of their hashes.
+COUNT_BITS = 20
 SKETCH_DDL = "n_shingles bigint, _set1 bigint, _set2 bigint, _keys array<bigint>"
 
 
@@ -151,6 +160,74 @@ def _search(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
     return both[0].union(both[1]).groupBy("leader", "part").applyInArrow(run, "a long, b long")
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's sets start with the same bits."""
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for tokens in batch.column("tokens"):
+            np.add.at(counts, np.frombuffer(tokens.as_py(), np.uint64) >> np.uint64(64 - COUNT_BITS), 1)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["bits", "n"])
+
+
+def _rare_first(counts: Broadcast, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each set, rare ones first, of which any similar set has one too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 256):
+                block, found = batch.slice(row, 256), []
+                for tokens in block.column("tokens"):
+                    own = np.frombuffer(tokens.as_py(), np.uint64)
+                    order = np.lexsort((own, counts.value[own >> np.uint64(64 - COUNT_BITS)]))
+                    found.append(own[order[:len(own) - -(-percent * len(own) // 100) + 1]])
+                lengths = [len(f) for f in found]
+                at = pa.array(np.repeat(np.arange(len(found)), lengths))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.concatenate([np.arange(n) for n in lengths])),
+                     *(block.column(c).take(at) for c in ("id", "n", "label"))], names=["token", "place", "id", "n", "label"])
+
+    return run
+
+
+def _verify(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs whose sets are similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = [_similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
+                       for x, y in zip(batch.column("tokens_a"), batch.column("tokens_b"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return run
+
+
+def _links_by_rare_shingles(sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """``a, b`` links between all similar ``sets`` (id, tokens, label) of different labels."""
+    spark = sets.sparkSession
+    found = sets.mapInArrow(_count_shingles, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["bits"].to_numpy()] = found["n"].to_numpy()
+    sized = sets.withColumn("n", (F.octet_length("tokens") / 8).cast("long"))
+    (sized.mapInArrow(_rare_first(spark.sparkContext.broadcast(counts), percent), "token long, place long, id long, n long, label long")
+     .write.parquet(f"{path}/rare"))
+    rare = spark.read.parquet(f"{path}/rare")
+
+    # Only sets outside a shingle's most frequent label ask, so a large group of linked documents does not meet itself.
+    most = (rare.groupBy("token", "label").agg(F.count("*").alias("times")).groupBy("token")
+            .agg(F.max(F.struct("times", "label")).alias("most"), F.count("*").alias("labels")).where("labels > 1"))
+    most.select("token", "most.label").write.parquet(f"{path}/most")
+    most = spark.read.parquet(f"{path}/most").withColumnRenamed("label", "most")
+    rare.join(most, "token").write.parquet(f"{path}/mixed")
+    mixed = spark.read.parquet(f"{path}/mixed")
+    x, y = mixed.where("label != most").alias("x"), mixed.alias("y")
+    shared = f"{percent} * (x.n + y.n)"  # over 100 + percent: the least number of shingles that similar sets share
+    meet = F.expr(f"x.token = y.token and x.label != y.label and (x.n - x.place) * {100 + percent} >= {shared} "
+                  f"and (y.n - y.place) * {100 + percent} >= {shared}")
+    pairs = x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
+    return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(_verify(percent), "a long, b long")
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part_rows: int = 500,
                       broadcast_rows: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
@@ -179,11 +256,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
     of_node = spark.read.parquet(f"{path}/nodes")
     first = of_node.where("id = doc_id and n_shingles > 0").select("id").distinct()
 
-    keys = (sketches.withColumnRenamed("doc_id", "id").join(first, "id", "left_semi")
-            .select("id", F.explode("_keys").alias("key")))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    keys.join(leaders, "key").select("leader", "id").distinct().write.parquet(f"{path}/groups")
-    groups = spark.read.parquet(f"{path}/groups")
+    def grouped(ids: DataFrame, name: str) -> DataFrame:
+        """``leader, id`` of those that share a key, with the smallest id that has it as leader."""
+        keys = (sketches.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
+                .select("id", F.explode("_keys").alias("key")))
+        leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+        keys.join(leaders, "key").select("leader", "id").distinct().write.parquet(f"{path}/groups/{name}")
+        return spark.read.parquet(f"{path}/groups/{name}")
+
+    groups = grouped(first, "0")
 
     def small(table: DataFrame) -> DataFrame:
         """A hint to send ``table`` to every task if it has few enough rows; else Spark joins by shuffling."""
@@ -199,21 +280,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
     with_text_columns(texts, "text", "tokens binary", lambda: tokens).drop("text").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    placed = groups.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    members = sets.join(small(placed), "id")
-
-    def to_all_parts(queries: DataFrame) -> DataFrame:
-        """Queries (leader, id) with their tokens, once for each part of their group."""
-        spread = queries.join(parts, "leader").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        return sets.join(small(spread), "id")
-
-    leading = groups.select("leader", F.col("leader").alias("id")).distinct()
-    _search(members.where("id != leader"), to_all_parts(leading), percent).write.parquet(f"{path}/links/first")
-    linked = spark.read.parquet(f"{path}/links/first")
-    left = groups.where("id != leader").join(linked.toDF("leader", "id"), ["leader", "id"], "left_anti")
-    _search(members.where("id != leader"), to_all_parts(left), percent).write.parquet(f"{path}/links/rest")
-    links = linked.union(spark.read.parquet(f"{path}/links/rest"))
+    def led(groups: DataFrame, name: str) -> DataFrame:
+        """Links between the leaders and the members of their groups."""
+        parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+        placed = groups.where("id != leader").join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        spread = parts.select("leader", F.col("leader").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+        _search(sets.join(small(placed), "id"), sets.join(small(spread), "id"), percent).write.parquet(f"{path}/links/{name}")
+        return spark.read.parquet(f"{path}/links/{name}")
+
+    links = linked = led(groups, "0")
+    apart = groups.where("id != leader").join(linked.toDF("leader", "id"), ["leader", "id"], "left_anti").select("leader").distinct()
+    rest = groups
+    for i in range(1, ROUNDS):
+        if (rest.groupBy("leader").count().agg(F.max("count")).first()[0] or 0) <= part_rows:
+            break
+        done = rest.select(F.col("leader").alias("id")).union(linked.select("b"))
+        rest = grouped(rest.select("id").distinct().join(done, "id", "left_anti"), str(i))
+        linked = led(rest, str(i))
+        links = links.union(linked)
+
+    if not apart.isEmpty():
+        labels = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label"))
+        open_ids = groups.join(apart, "leader", "left_semi").select("id").distinct().join(labels, "id", "left")
+        open_ids.select("id", F.coalesce("label", "id").alias("label")).write.parquet(f"{path}/labels")
+        labelled = sets.join(small(spark.read.parquet(f"{path}/labels")), "id")
+        _links_by_rare_shingles(labelled, percent, path).write.parquet(f"{path}/links/rare")
+        links = links.union(spark.read.parquet(f"{path}/links/rare"))
 
     component = connected_components(links).withColumnRenamed("node", "id")
     return (of_node.join(component, "id", "left")
