@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
+from tickwatch.llm.languages import fit_languages, tell_language
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.nearest_vectors import nearest_vectors
 from tickwatch.llm.packing import pack_documents, word_tokenizer
+from tickwatch.llm.periodic_runs import collapse_runs
 from tickwatch.llm.pseudonyms import pseudonymize
 from tickwatch.llm.quality import score_quality, train_quality_model
 from tickwatch.llm.repeated_text import remove_repeated_text
 from tickwatch.llm.secrets import BASE_RULES, find_secrets
 from tickwatch.llm.sharding import shard_documents
 from tickwatch.llm.similar_documents import similar_documents
+from tickwatch.llm.whitening import fit_whitening, usable, whiten
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -114,3 +117,50 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
     changed = pseudonymize(_table(spark, base_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
     return changed.select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of those that are not held out."""
+    docs = _table(spark, base_dir, "documents")
+    told = tell_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
+    return told.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits", "rejected")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For every document how many stretches of words repeat periodically, the longest of them, and checksums of all
+    and of the text with one period of each."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"),
+                                                              r.period.cast("string")), F.lit("\n")))
+    # Of equally long runs the first is the one that starts first, with the shortest period.
+    longest = F.element_at(F.filter("runs", lambda r: r.length == F.array_max("runs.length")), 1)
+    rows = found.select("doc_id", "runs", "collapsed", F.when(F.size("runs") > 0, longest).alias("longest"),
+                        F.sha2(F.concat_ws("", line), 256).alias("runs_sha256"))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                       F.expr("1000 * longest.length div longest.period").alias("exponent_milli"), "runs_sha256",
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's 32 whitened components, from entries rounded down to 64ths and shifted to positive numbers.
+
+    ``deviation`` is the vector's squared distance from the mean times the squared number of vectors, an exact whole
+    number; it is null where that leaves 64 bits.
+    """
+    rows = _table(spark, base_dir, "embeddings").where(usable("embedding"))
+    entries = F.transform("embedding", lambda c: (F.floor(c.cast("double") * 64) + 1_000_000).cast("long"))
+    vectors = rows.select("vec_id", entries.alias("vector"))
+    model = fit_whitening(vectors, components=32)
+    whole = "decimal(38,0)"
+    n, sums = F.lit(model.n).cast(whole), F.array(*[F.lit(s).cast(whole) for s in model.sums])
+
+    def squared(x: F.Column, total: F.Column) -> F.Column:
+        apart = (x.cast("decimal(20,0)") * n - total).cast("decimal(19,0)")
+        return (apart * apart).cast(whole)
+
+    deviation = F.aggregate(F.zip_with("vector", sums, squared), F.lit(0).cast(whole), lambda a, b: (a + b).cast(whole))
+    explained = F.array(*[F.lit(x) for x in model.explained])
+    white = whiten(vectors.withColumn("deviation", deviation.try_cast("long")), model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return white.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                        F.col("col").alias("whitened"), F.get(explained, "pos").alias("explained"),
+                        F.lit(model.identity_error).alias("identity_error"))
