@@ -62,14 +62,12 @@ def groups_by_brute_force(texts):
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", t.lower())
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
-        if all(root[root[i]] == root[i] for i in root):
-            break
+    root, before = {i: i for i in sets}, None
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
@@ -84,16 +82,65 @@ def test_documents_with_one_template(spark, monkeypatch):
     texts = {i: f"{template} {sentence(rng, rng.choice([5, 10, 15, 20, 80]))}" for i in range(150)}
     texts |= {i + 150: f"{texts[i]} {sentence(rng, 8)}" for i in range(0, 150, 3)}
 
-    def bounded(members, queries, percent, search=similar.link_part):
-        assert len(queries) == 1
-        return search(members, queries, percent)
+    def bounded(ids, sets, percent, search=similar.link_part):
+        assert len(ids) <= 60
+        return search(ids, sets, percent)
 
     monkeypatch.setattr(similar, "link_part", bounded)
+    monkeypatch.setattr(similar, "SHARED", 10)
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table, part_rows=20).collect()}
     assert got == groups_by_brute_force(texts)
 
 
+@pytest.mark.parametrize("length", [30, 110, 260])
+def test_near_copies_with_two_changed_words(spark, length):
+    """Copies of a short, a middling and a long text: few, some and nearly all pairs are similar enough."""
+    rng = random.Random(length)
+    original, texts = sentence(rng, length).split(), {}
+    for i in range(120):
+        words = list(original)
+        for at in rng.sample(range(length), 2):
+            words[at] = f"changed{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == groups_by_brute_force(texts)
+
+
+def test_links_of_a_part_connect_what_is_similar():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        base = rng.integers(0, 1 << 40, (3, 30)).astype(np.uint64)
+        sets = []
+        for _ in range(rng.integers(2, 70)):
+            tokens = base[rng.integers(3)].copy()
+            changed = rng.integers(0, 30, rng.integers(0, 6))
+            tokens[changed] = rng.integers(0, 1 << 40, len(changed)).astype(np.uint64)
+            sets.append(np.unique(tokens[:rng.integers(1, 31)]))
+        ids = rng.permutation(1000)[:len(sets)]
+        label = {int(i): int(i) for i in ids}
+        links = similar.link_part(ids, sets, 80)
+        pairs = [(int(ids[a]), int(ids[b])) for a in range(len(sets)) for b in range(a) if similar._similar(sets[a], sets[b], 80)]
+        assert {(max(p), min(p)) for p in links} <= {(max(p), min(p)) for p in pairs}
+
+        def labels(links):
+            root = dict(label)
+            for a, b in links:
+                old, new = root[a], root[b]
+                root = {i: new if r == old else r for i, r in root.items()}
+            return {frozenset(i for i in root if root[i] == r) for r in root.values()}
+
+        assert labels(links) == labels(pairs) and len(links) == len(ids) - len(labels(links))
+
+
+def test_repeated_and_missing_ids_count_as_rows(spark):
+    one, two = sentence(random.Random(1), 60), sentence(random.Random(2), 60)
+    rows = [(5, one), (5, two), (8, f"{one} end"), (None, two), (None, f"{two} end"), (None, "alone"), (7, None)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, ((r.doc_id, r.component_id) for r in found))) == sorted(
+        map(repr, [(5, 5), (5, 5), (8, 5), (None, 5), (None, 5), (None, None), (7, 7)]))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = [sentence(random.Random(i), 50) for i in range(4)]
     rows = [(7, text[0]), (7, text[0]), (3, text[0]), (None, text[0]), (None, text[1]), (None, text[2]), (None, text[2]),

@@ -4,18 +4,17 @@ Documents with similar shingle sets are first brought into groups: each gets
 a number of short keys made of minimum hashes, and those that share a key
 meet in the group of the smallest document that has it. A group is then
 searched with a token-group matrix. Its members are divided into small
-subgroups of similar size, whose tokens are united; a query document can only
-be similar to members of a subgroup whose union holds enough of its tokens,
-and only those subgroups are opened and compared exactly.
-
-The queries are the groups' smallest documents; large groups are split into
-parts that different tasks search. Documents that do not link to any of them
-are grouped anew while groups stay large.
-
-Links between documents of different leaders are then found by their rarest
+subgroups of similar size, whose tokens are united; a document can only be
+similar to members of a subgroup whose union holds enough of its tokens, and
+only those subgroups are opened and compared exactly. Documents that links
+already connect are not compared again.
+
+One task searches a whole group, unless it is very large. Then its members are
+dealt out to parts, and a few hundred of them go to every part, where they
+connect what is similar to them. What is still apart is linked by the rarest
 shingles: two similar sets share one among the first of each in any common
 order. With rare ones first, documents that only have a template in common
-never meet, so neither tasks nor rows grow with the square of a group.
+never meet.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +37,11 @@ WORD_BYTES = byte_table([(0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF)])
 #: Keys of three minimum hashes each. Two documents at a similarity of 0.8 share none of 40 with a probability of 4e-13.
 KEYS, HASHES = 40, 3
 SUBGROUP = 16
-#: How often large groups are searched with new leaders.
-ROUNDS = 4
+#: Shingles of all sets that one task searches, and how many members of a divided group go to all its parts.
+PART_SHINGLES, SHARED = 8_000_000, 400
 #: Shingles are counted by so many leading bits of their hashes.
 COUNT_BITS = 20
-SKETCH_DDL = "n_shingles bigint, _set1 bigint, _set2 bigint, _keys array<bigint>"
+SKETCH_DDL = "n_shingles bigint, _set1 bigint, _set2 bigint, _keys array<bigint>, tokens binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +69,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(size: int) -> Callable[[pa.Array], list]:
-    """The size, a fingerprint and the group keys of each text's shingle set."""
+    """The size, a fingerprint and the group keys of each text's shingle set, and the set itself."""
     rng = np.random.default_rng(0)
     factors = rng.integers(0, 1 << 63, KEYS * HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -86,33 +84,68 @@ def _sketch(size: int) -> Callable[[pa.Array], list]:
                 keys[:, i // HASHES] = mix(keys[:, i // HASHES] + np.minimum.reduceat(tokens * factor, at) + np.uint64(i))
         values = pa.array(keys.astype(np.int64).ravel())
         return [pa.array(n), *(pa.array(s.astype(np.int64)) for s in sets),
-                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((n > 0) * KEYS)].astype(np.int32)), values)]
+                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((n > 0) * KEYS)].astype(np.int32)), values),
+                pa.array([tokens[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
 
     return sketch
 
 
 class TokenGroupMatrix:
-    """Which tokens occur in which subgroup of a collection of sets."""
+    """Sets in order of their size, in subgroups, and which tokens occur in which subgroup.
+
+    Tokens that only one set has say nothing about any other and are left out.
+    """
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        self.order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        self.groups = [self.order[i:i + SUBGROUP] for i in range(0, len(sets), SUBGROUP)]
-        tokens = np.concatenate([sets[i] for i in self.order])
-        group = np.repeat(np.arange(len(sets)) // SUBGROUP, [len(sets[i]) for i in self.order])
-        self.tokens, row = np.unique(tokens, return_inverse=True)
-        entries = np.unique(row * len(self.groups) + group)
-        self.row_starts = np.searchsorted(entries, np.arange(len(self.tokens) + 1) * len(self.groups))
-        self.columns = entries % len(self.groups)
-
-    def open(self, query: np.ndarray, least: int) -> Iterator[list[int]]:
-        """The subgroups whose united tokens include at least ``least`` of the query's."""
-        at = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
-        at = at[self.tokens[at] == query]
-        lengths = self.row_starts[at + 1] - self.row_starts[at]
-        place = np.repeat(self.row_starts[at] - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
-        overlap = np.bincount(self.columns[place], minlength=len(self.groups))
-        for g in np.flatnonzero(overlap >= least):
-            yield self.groups[g]
+        self.sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        tokens, row, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = times > 1
+        row, owner = (np.cumsum(common) - 1)[row[common[row]]], owner[common[row]]
+        self.n_groups = -(-len(sets) // SUBGROUP)
+        self.tokens, self.starts = row, np.searchsorted(owner, np.arange(len(sets) + 1))
+        entries = np.unique(row * self.n_groups + owner // SUBGROUP)
+        self.row_starts = np.searchsorted(entries, np.arange(common.sum() + 1) * self.n_groups)
+        self.columns = entries % self.n_groups
+        self.asked = np.zeros(common.sum() + 1, np.int32)
+
+    def open(self, query: int, wanted: np.ndarray, least: int) -> np.ndarray:
+        """Those of the ``wanted`` sets whose subgroup has ``least`` or more of the query's tokens."""
+        tokens = self.tokens[self.starts[query]:self.starts[query + 1]]
+        lengths = self.row_starts[tokens + 1] - self.row_starts[tokens]
+        place = np.repeat(self.row_starts[tokens] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        overlap = np.bincount(self.columns[place], minlength=self.n_groups)
+        return wanted[overlap[wanted // SUBGROUP] >= least]
+
+    def shared(self, query: int, others: np.ndarray) -> np.ndarray:
+        """How many tokens the query has in common with each of the ``others``."""
+        tokens = self.tokens[self.starts[query]:self.starts[query + 1]]
+        self.asked[tokens] = 1
+        lengths = self.starts[others + 1] - self.starts[others]
+        ends = np.cumsum(lengths)
+        place = np.repeat(self.starts[others] - ends + lengths, lengths) + np.arange(lengths.sum())
+        sums = np.r_[0, np.cumsum(self.asked[self.tokens[place]])]
+        self.asked[tokens] = 0
+        return sums[ends] - sums[ends - lengths]
+
+
+def link_part(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as many as it takes to connect all that are connected by them."""
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    ids, matrix, label = ids[order], TokenGroupMatrix([sets[i] for i in order]), np.arange(len(sets))
+    last = np.searchsorted(matrix.sizes, matrix.sizes * 100 // percent, side="right")
+    links = []
+    for query, size in enumerate(matrix.sizes.tolist()):
+        apart = query + 1 + np.flatnonzero(label[query + 1:last[query]] != label[query])
+        # Similar sets share `percent` of the larger one at least, so of the query too.
+        apart = matrix.open(query, apart, -(-percent * size // 100)) if len(apart) else apart
+        if len(apart):
+            shared = matrix.shared(query, apart)
+            found = apart[100 * shared >= percent * (size + matrix.sizes[apart] - shared)]
+            labels, first = np.unique(label[found], return_index=True)
+            links += [(int(ids[query]), int(ids[i])) for i in found[first]]
+            label[np.isin(label, labels)] = label[query]
+    return links
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -124,40 +157,14 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def link_part(members: dict[int, np.ndarray], queries: dict[int, np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between queries and members, as many as it takes to connect all that are connected by them."""
-    ids, sets = list(members), list(members.values())
-    matrix, root = TokenGroupMatrix(sets), {i: i for i in [*members, *queries]}
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
-    for query, tokens in queries.items():
-        for group in matrix.open(tokens, -(-percent * len(tokens) // 100)):
-            for k in group:
-                if find(query) != find(ids[k]) and _similar(tokens, sets[k], percent):
-                    root[find(query)] = find(ids[k])
-                    links.append((query, ids[k]))
-    return links
-
-
-def _search(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` links between the queries and the members of the same group and part."""
-    def sets(table: pa.Table) -> dict[int, np.ndarray]:
-        return {i: np.frombuffer(s, np.uint64) for i, s in zip(table["id"].to_pylist(), table["tokens"].to_pylist(), strict=True)}
-
+def _search(members: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` links between the members (id, tokens) of the same group and part."""
     def run(table: pa.Table) -> pa.Table:
-        asks = table["asks"]
-        queries, members = sets(table.filter(asks)), sets(table.filter(pc.invert(asks)))
-        links = link_part(members, queries, percent) if members and queries else []
+        ids = table["id"].to_numpy()
+        links = link_part(ids, [np.frombuffer(s, np.uint64) for s in table["tokens"].to_pylist()], percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    both = [x.select("leader", "part", "id", "tokens", F.lit(asks).alias("asks")) for x, asks in ((members, False), (queries, True))]
-    return both[0].union(both[1]).groupBy("leader", "part").applyInArrow(run, "a long, b long")
+    return members.select("leader", "part", "id", "tokens").groupBy("leader", "part").applyInArrow(run, "a long, b long")
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,85 +235,69 @@ def _links_by_rare_shingles(sets: DataFrame, percent: int, path: str) -> DataFra
     return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(_verify(percent), "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part_rows: int = 500,
-                      broadcast_rows: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
+def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part_rows: int = 4000,
+                      broadcast_rows: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row.
 
     Two documents are linked when their sets of ``shingle`` consecutive words
     (ASCII letters in lower case) have a Jaccard similarity of at least
     ``percent`` / 100, and ``component_id`` is the smallest id that links lead
     to. A document with fewer words is one shingle; without words, null text
-    included, it has no shingle and no link. Ids are expected to be unique;
-    repeated equal rows come back as often. Other columns are ignored.
+    included, it has no shingle and no link. Every row counts on its own, so
+    ids may be null or repeated; a row without an id has a ``component_id``
+    only if a document that it is linked with has an id. Other columns are ignored.
 
-    Groups are searched in parts of about ``part_rows`` documents. Lists of ids
-    are broadcast only up to ``broadcast_rows`` rows.
+    A task searches up to ``part_rows`` documents. Lists of rows are broadcast
+    only up to ``broadcast_rows``.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "similar-documents")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).alias("text"))
     with_text_columns(rows, "text", SKETCH_DDL, lambda: _sketch(shingle)).drop("text").write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
-    # Documents with equal sets are one node, named by the smallest id.
+    # Documents with equal sets are one node, named by the smallest row.
     same = ["n_shingles", "_set1", "_set2"]
-    nodes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    (sketches.drop("_keys").join(nodes, same, "left").select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id"))
-     .write.parquet(f"{path}/nodes"))
-    of_node = spark.read.parquet(f"{path}/nodes")
-    first = of_node.where("id = doc_id and n_shingles > 0").select("id").distinct()
-
-    def grouped(ids: DataFrame, name: str) -> DataFrame:
-        """``leader, id`` of those that share a key, with the smallest id that has it as leader."""
-        keys = (sketches.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
-                .select("id", F.explode("_keys").alias("key")))
-        leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        keys.join(leaders, "key").select("leader", "id").distinct().write.parquet(f"{path}/groups/{name}")
-        return spark.read.parquet(f"{path}/groups/{name}")
-
-    groups = grouped(first, "0")
-
-    def small(table: DataFrame) -> DataFrame:
-        """A hint to send ``table`` to every task if it has few enough rows; else Spark joins by shuffling."""
-        return F.broadcast(table) if table.limit(broadcast_rows + 1).count() <= broadcast_rows else table
-
-    wanted = small(groups.select("id").distinct())
-    texts = rows.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-
-    def tokens(texts: pa.Array) -> list:
-        found, offsets = shingle_sets(texts, shingle)
-        return [pa.array([found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
-
-    with_text_columns(texts, "text", "tokens binary", lambda: tokens).drop("text").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
-    def led(groups: DataFrame, name: str) -> DataFrame:
-        """Links between the leaders and the members of their groups."""
-        parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-        placed = groups.where("id != leader").join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        spread = parts.select("leader", F.col("leader").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-        _search(sets.join(small(placed), "id"), sets.join(small(spread), "id"), percent).write.parquet(f"{path}/links/{name}")
-        return spark.read.parquet(f"{path}/links/{name}")
-
-    links = linked = led(groups, "0")
-    apart = groups.where("id != leader").join(linked.toDF("leader", "id"), ["leader", "id"], "left_anti").select("leader").distinct()
-    rest = groups
-    for i in range(1, ROUNDS):
-        if (rest.groupBy("leader").count().agg(F.max("count")).first()[0] or 0) <= part_rows:
-            break
-        done = rest.select(F.col("leader").alias("id")).union(linked.select("b"))
-        rest = grouped(rest.select("id").distinct().join(done, "id", "left_anti"), str(i))
-        linked = led(rest, str(i))
-        links = links.union(linked)
-
-    if not apart.isEmpty():
-        labels = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label"))
-        open_ids = groups.join(apart, "leader", "left_semi").select("id").distinct().join(labels, "id", "left")
-        open_ids.select("id", F.coalesce("label", "id").alias("label")).write.parquet(f"{path}/labels")
-        labelled = sets.join(small(spark.read.parquet(f"{path}/labels")), "id")
-        _links_by_rare_shingles(labelled, percent, path).write.parquet(f"{path}/links/rare")
-        links = links.union(spark.read.parquet(f"{path}/links/rare"))
-
-    component = connected_components(links).withColumnRenamed("node", "id")
-    return (of_node.join(component, "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    (sketches.where("n_shingles > 0").groupBy(*same)
+     .agg(F.min("row").alias("id"), F.min("doc_id").alias("least"), F.count("*").alias("times")).write.parquet(f"{path}/nodes"))
+    nodes = spark.read.parquet(f"{path}/nodes")
+
+    # Those that share a key meet in the group of the smallest node that has it.
+    keys = (sketches.select(F.col("row").alias("id"), "n_shingles", "_keys").join(nodes.select("id"), "id", "left_semi")
+            .select("id", "n_shingles", F.explode("_keys").alias("key")))
+    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    keys.join(leaders, "key").select("leader", "id", "n_shingles").distinct().write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+
+    def with_sets(ids: DataFrame) -> DataFrame:
+        """``ids`` with the tokens; few rows go to every task, so that the sets need not move twice."""
+        few = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
+        return sketches.select(F.col("row").alias("id"), "tokens").join(F.broadcast(ids) if few else ids, "id")
+
+    parts = groups.groupBy("leader").agg(
+        F.ceil(F.greatest(F.count("*") / part_rows, F.sum("n_shingles") / PART_SHINGLES)).alias("parts"),
+        F.ceil(F.count("*") / SHARED).alias("every"))
+    divided = parts.where("parts > 1")
+    to_all = F.pmod(F.xxhash64("id", F.lit(1)), "every") == 0
+    own = F.pmod(F.xxhash64("id"), "parts")
+    placed = groups.join(divided, "leader", "left").select("leader", "id", F.explode(
+        F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long")))
+        .when(to_all, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))).alias("part"))
+    placed.write.parquet(f"{path}/placed")
+    _search(with_sets(spark.read.parquet(f"{path}/placed")), percent).write.parquet(f"{path}/links")
+    component = connected_components(spark.read.parquet(f"{path}/links")).toDF("id", "component")
+
+    if not divided.isEmpty():
+        apart = groups.join(divided, "leader", "left_semi").select("id").distinct().join(component, "id", "left")
+        apart.select("id", F.coalesce("component", "id").alias("label")).write.parquet(f"{path}/labels")
+        labelled = with_sets(spark.read.parquet(f"{path}/labels"))
+        _links_by_rare_shingles(labelled, percent, path).write.parquet(f"{path}/rare-links")
+        links = component.toDF("a", "b").union(spark.read.parquet(f"{path}/rare-links"))
+        component = connected_components(links).toDF("id", "component")
+
+    linked = component.join(nodes.select("id", "least"), "id")
+    least = linked.groupBy("component").agg(F.min("least").alias("of_all"))
+    answers = nodes.join(linked.join(least, "component").select("id", "of_all"), "id", "left").where("times > 1 or of_all is not null")
+    return (sketches.select("doc_id", *same).join(answers.select(*same, F.coalesce("of_all", "least").alias("component_id")), same, "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
