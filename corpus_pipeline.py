@@ -20,10 +20,23 @@ from tickwatch.llm.similar_documents import similar_documents
 from tickwatch.session import work_dir
 
 
+USED = ["doc_id", "text"]
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but those that the stages use in one, so that no operator's columns replace them."""
+    return docs.select(*USED, F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`") for c in docs.columns if c not in USED)).alias("others"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before ``set_aside``."""
+    return docs.select(*(c if c in USED else F.col(f"others.`{c}`").alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model gives less than 0.7."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()))
-    return score_quality(docs, model).where("score >= 0.7").select(*docs.columns)
+    return restored(score_quality(set_aside(docs), model).where("score >= 0.7"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +58,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that benchmark passages make up a twentieth of or more."""
-    return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return restored(remove_contaminated(set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")), docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal numbers, dates and addresses in the texts; ``n_chars`` stays right, as lengths are kept or updated."""
-    changed = pseudonymize(docs, pseudonym_key(spark)).drop("replaced")
-    return changed.selectExpr(*("cast(char_length(text) as bigint) n_chars" if c == "n_chars" else c for c in docs.columns))
+    changed = restored(pseudonymize(set_aside(docs), pseudonym_key(spark)), docs.columns)
+    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
