@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from corpus_pipeline import keep_one_of_each_group
 from tickwatch.llm import pseudonyms, repeated_text, secrets
 from tickwatch.llm import similar_documents as similar
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
+from tickwatch.llm.html_tree import parse_page
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.nearest_vectors import nearest_vectors
 from tickwatch.llm.packing import best_fit, pack_documents, word_tokenizer
@@ -321,3 +323,25 @@ def test_main_text(spark):
                       "Second one, with bold text and a few more words.")
     assert got[2] == got[3] == ""
 
+
+
+def test_dates_keep_their_form():
+    """Made-up dates; the key is one for tests."""
+    for text in ["28/02/1999", "2/3/1999", "2/13/1999", "12/3/1999", "02/3/1999", "10/11/2001", "5.7.1980", "05.07.1980", "1985-03-12"]:
+        new = pseudonyms.date(text, b"test")
+        assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text) and new != text
+        assert new == pseudonyms.date(text, b"test")
+    first_days = [f"{d}/{m}/1999" for d in range(13, 29) for m in range(1, 13)]
+    assert len({pseudonyms.date(t, b"test") for t in first_days}) == len(first_days)
+    assert pseudonyms.date("31/02/1999", b"test") is None
+    text, found = pseudonyms.replace_personal("call 0170 1234567 or write to .joe@example.com", b"test")
+    assert [f["kind"] for f in found] == ["phone", "mail"] and re.fullmatch(r"call \d{4} \d{7} or write to \.[a-z]{3}@example\.com", text)
+
+
+def test_long_odd_inputs_take_seconds():
+    start = time.perf_counter()
+    for mark in ".-+_":
+        assert pseudonyms.replace_personal("7" + mark * 1_000_000, b"test") == ("7" + mark * 1_000_000, [])
+    assert len(parse_page("<p><table><td>" + "<div>" * 100_000 + "x")) > 100_000
+    assert len(parse_page("<p>" + "<span>" * 100_000 + "x</b><div>y")) == 3
+    assert time.perf_counter() - start < 30

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 #: Elements that begin and end a block of text.
@@ -55,6 +56,7 @@ class PageParser(HTMLParser):
         self.nodes = [self.root]
         self.mark = mark
         self.open: list[tuple[str, Node]] = [("html", self.root)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag are in `open`
         self.hidden = self.links = self.block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,6 +77,7 @@ class PageParser(HTMLParser):
             parent, outer = Node(tag, attribute_tokens(attrs), parent, any(k == self.mark for k, _ in attrs)), parent
             outer.children.append(parent)
             self.nodes.append(parent)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, parent))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
@@ -85,16 +88,14 @@ class PageParser(HTMLParser):
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags`` with everything in it, unless one of ``within`` is in between."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                for tag, _ in self.open[i:]:
-                    self.block += tag in BLOCKS
-                    self.hidden -= tag in HIDDEN
-                    self.links -= tag == "a"
-                del self.open[i:]
-                return
-            if self.open[i][0] in within:
-                return
+        at = max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+        if at and not any(self.places[tag] and self.places[tag][-1] > at for tag in within):
+            for tag, _ in self.open[at:]:
+                self.places[tag].pop()
+                self.block += tag in BLOCKS
+                self.hidden -= tag in HIDDEN
+                self.links -= tag == "a"
+            del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -112,20 +112,33 @@ def address(text: str, key: bytes) -> str | None:
     return str(IPv4Address(permute(value, 1 << 32, key, "address")))
 
 
+def _shape(parts: list[str]) -> list[tuple[int, bool]]:
+    """The number of digits in each part of a date, and whether it starts with a zero where not all short parts have two."""
+    return [(len(p), p[0] == "0" and any(len(q) == 1 for q in parts)) for p in parts]
+
+
 def date(text: str, key: bytes) -> str | None:
-    """A calendar date from 1900 to 2099 as year-month-day, day.month.year or month/day/year."""
+    """A calendar date from 1900 to 2099 as year-month-day, day.month.year, month/day/year or, if only that exists, day/month/year.
+
+    The pseudonym has as many digits in each part, and is read in the same order.
+    """
     mark = next(c for c in text if not c.isdigit())
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[mark]
+    orders = {"-": [(0, 1, 2)], ".": [(2, 1, 0)], "/": [(1, 2, 0), (2, 1, 0)]}[mark]
     parts = text.split(mark)
-    try:
-        day = datetime.date(*(int(parts[i]) for i in order)).toordinal() - FIRST_DAY
-    except ValueError:
-        return None
-    if not 0 <= day < N_DAYS:
-        return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(day, N_DAYS, key, "date"))
-    values = {order[0]: f"{new.year:04d}", order[1]: f"{new.month:02d}", order[2]: f"{new.day:02d}"}
-    return mark.join(values[i] for i in range(3))
+    for order in orders:
+        try:
+            day = datetime.date(*(int(parts[order.index(i)]) for i in range(3))).toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        if not 0 <= day < N_DAYS:
+            return None
+        while True:  # a permutation of all days leads back into those that are written like this one
+            day = permute(day, N_DAYS, key, "date")
+            new = datetime.date.fromordinal(FIRST_DAY + day)
+            placed = [f"{(new.year, new.month, new.day)[i]:0{len(p)}d}" for i, p in zip(order, parts, strict=True)]
+            if _shape(placed) == _shape(parts) and (order == orders[0] or new.day > 12):
+                return mark.join(placed)
+    return None
 
 
 def _mixed(text: str, key: bytes, domain: str) -> str:
@@ -154,14 +167,14 @@ def mail(text: str, key: bytes) -> str | None:
 
 #: What to look for, in order of precedence where two start at the same place, and how to check and replace it.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
+    "mail": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
     "account": (r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", account),
     "address": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", address),
     "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", date),
     "social": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social),
     "card": (r"[0-9](?:[ -]?[0-9]){12,18}", card),
     "phone": (r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
-              r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}", phone),
+              r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|0[1-9][0-9]{1,3}[ /-][0-9]{6,8}", phone),
 }
 
 
@@ -175,7 +188,7 @@ EVEN_CARD = re.compile(r"[0-9]{4}([ -]?)[0-9]{4}(?:\1[0-9]{4}){2}")
 def _search() -> re.Pattern:
     """One expression that starts where any kind can start and offers every kind there."""
     kinds = "".join(rf"(?=(?P<{k}>(?:{p}){NO_END[k]})?)" for k, (p, _) in KINDS.items())
-    return re.compile(rf"(?<![A-Za-z0-9_])(?=[+(0-9]|[A-Z]{{2}}[0-9]{{2}}|[A-Za-z0-9._%+-]+@){kinds}")
+    return re.compile(rf"(?<![A-Za-z0-9_])(?=[+(0-9]|[A-Z]{{2}}[0-9]{{2}}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@){kinds}")
 
 
 def _whole(m: re.Match, key: bytes) -> tuple[str, int, str] | None:
