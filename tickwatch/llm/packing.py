@@ -84,7 +84,7 @@ class WordIds(dict):
     those that occur again move back, and the rest goes at the next turn.
     """
 
-    LIMIT = 350_000
+    LIMIT = 250_000
     MARKS = "!\"#$%&)*,-./:;?|"
 
     def __init__(self, tokenizer) -> None:

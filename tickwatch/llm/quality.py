@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cmp_to_key
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,23 @@ def _bags(labelled: DataFrame, text_col: str, label_col: str) -> list[tuple[np.n
         return count
 
     bags = with_text_columns(labelled.select(text_col, label_col), text_col, "_rows binary, _shares binary", prepare)
-    return [(np.frombuffer(r, np.int32), np.frombuffer(s, np.float32), int(y))
-            for r, s, y in bags.select("_rows", "_shares", label_col).toLocalIterator()]
+    # Two long buffers instead of many arrays: the process gives their memory back after training.
+    rows, shares, ends, found = bytearray(), bytearray(), [0], []
+    for r, s, y in bags.select("_rows", "_shares", label_col).toLocalIterator():
+        rows += r
+        shares += s
+        ends.append(len(rows) // 4)
+        found.append(int(y))
+    rows, shares = np.frombuffer(rows, np.int32), np.frombuffer(shares, np.float32)
+    return [(rows[a:b], shares[a:b], y) for a, b, y in zip(ends[:-1], ends[1:], found, strict=True)]
+
+
+def _compare(a: tuple, b: tuple) -> int:
+    """Order of two bags by label, length and content, whatever order they came in."""
+    x, y = (a[2], len(a[0])), (b[2], len(b[0]))
+    if x == y:
+        x, y = a[0].tobytes(), b[0].tobytes()
+    return (x > y) - (x < y)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, epochs: int = 6, rate: float = 100.0,
@@ -107,7 +123,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = 4000
     rng = np.random.default_rng(0)
     table = rng.normal(0, 0.1, (1 << BUCKET_BITS, width)).astype(np.float32)
     layer, bias = np.zeros((width, 2), np.float32), np.zeros(2, np.float32)
-    bags.sort(key=lambda b: (b[2], len(b[0]), b[0].tobytes()))
+    bags.sort(key=cmp_to_key(_compare))
     steps = epochs * len(bags)
     for step, i in enumerate(np.concatenate([rng.permutation(len(bags)) for _ in range(epochs)]) if bags else []):
         ids, shares, label = bags[i]
