@@ -27,7 +27,7 @@ into a second sum of doubles, which is added when the average is taken.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Sequence
 
@@ -431,12 +431,12 @@ class MonitorScan:
         series' previous average and relative deviation.
 
         Columns: _scope, _b, _o, _k, _e, _t, _p, windowtime, window_start,
-        tolerance, stockpriceavg, previousavg, deviation, alarm.
+        tolerance, stockpriceavg, previousavg, deviation, extras, alarm.
         """
         ticks = self.counted.select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start",
             "tolerance", F.lit(1).cast("long").alias("_n"), F.col("_pd").cast(SUM_TYPE).alias("_pd"), "_pr",
-            _null("double").alias("c_prev"),
+            _null("double").alias("c_prev"), *self.layout.extras,
         )
         # Only a window that an earlier bucket began, and a series that it updated, need a carry row.
         open_windows = self._window_summary.where("_b >= 0 and c_cnt is not null").select(
@@ -459,7 +459,7 @@ class MonitorScan:
         deviation = relative_deviation("previousavg", "stockpriceavg")
         return rows.select(
             "_scope", "_b", "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start", "tolerance",
-            "stockpriceavg", "previousavg", deviation.alias("deviation"),
+            "stockpriceavg", "previousavg", deviation.alias("deviation"), *self.layout.extras,
         ).withColumn("alarm", alarm_condition("deviation", F.col("tolerance")))
 
     # ------------------------------------------------------- named outputs
@@ -494,30 +494,40 @@ class MonitorScan:
 
     # ------------------------------------------------------------ end state
 
-    def final_state(self) -> ScanState:
-        """The state after this run, for the next run to continue from."""
-        keys = self._key_summary.groupBy("_scope", "_k").agg(
-            F.max_by("last_t", "_b").alias("last_t"), F.max("kmax").alias("kmax")
-        )
+    def final_state(self, changes_only: bool = False) -> ScanState:
+        """The state after this run, for the next run to continue from.
+
+        With ``changes_only`` keys, windows and series are those that this
+        run's ticks touched; scopes are always complete.
+        """
+        touched = (F.max("_b") >= 0) if changes_only else F.lit(True)
+
+        def kept(grouped: DataFrame) -> DataFrame:
+            return grouped.where("_touched").drop("_touched")
+
+        keys = kept(self._key_summary.groupBy("_scope", "_k").agg(
+            F.max_by("last_t", "_b").alias("last_t"), F.max("kmax").alias("kmax"), touched.alias("_touched")
+        ))
         scopes = self._base.groupBy("_scope").agg(F.max("_t").alias("clock"), F.max("_o").alias("last_order"))
         if self.state is not None:
             scopes = scopes.unionByName(self.state.scopes.select("_scope", "clock", "last_order"))
             scopes = scopes.groupBy("_scope").agg(F.max("clock").alias("clock"), F.max("last_order").alias("last_order"))
-        windows = self._window_summary.groupBy("_scope", "_e", "windowtime", "window_start").agg(
-            F.max_by(F.struct("cum_cnt", "cum_sum", "cum_rest"), "_b").alias("w")
-        ).select("_scope", "_e", "windowtime", "window_start", F.col("w.cum_cnt").alias("cnt"),
-                 F.col("w.cum_sum").alias("psum"), F.col("w.cum_rest").alias("prest"))
-        # Evict windows no later tick can be counted in: end <= clock - grace.
+        windows = kept(self._window_summary.groupBy("_scope", "_e", "windowtime", "window_start").agg(
+            F.max_by(F.struct("cum_cnt", "cum_sum", "cum_rest"), "_b").alias("w"), touched.alias("_touched")
+        )).select("_scope", "_e", "windowtime", "window_start", F.col("w.cum_cnt").alias("cnt"),
+                  F.col("w.cum_sum").alias("psum"), F.col("w.cum_rest").alias("prest"))
+        series = kept(self._series_carry.groupBy("_scope", "_e", "windowtime").agg(
+            F.max_by("avg_end", "_b").alias("last_avg"), touched.alias("_touched")
+        ))
+        return self.without_closed_windows(ScanState(keys=keys, scopes=scopes, windows=windows, series=series))
+
+    def without_closed_windows(self, state: ScanState) -> ScanState:
+        """``state`` without the windows that no later tick can be counted in: end <= clock - grace."""
         if self.clock == "global":
-            clocks = scopes.select("_scope", F.col("clock").alias("_clk"))
-            windows = windows.join(clocks, "_scope")
+            windows = state.windows.join(state.scopes.select("_scope", F.col("clock").alias("_clk")), "_scope")
         else:
-            clocks = keys.select("_scope", F.col("_k").alias("_e"), F.col("kmax").alias("_clk"))
-            windows = windows.join(clocks, ["_scope", "_e"])
+            clocks = state.keys.select("_scope", F.col("_k").alias("_e"), F.col("kmax").alias("_clk"))
+            windows = state.windows.join(clocks, ["_scope", "_e"])
         size = self.spec_value(F.col("windowtime"), "_size")
         grace = self.spec_value(F.col("windowtime"), "_grace")
-        windows = windows.where(F.col("window_start") + size > F.col("_clk") - grace).drop("_clk")
-        series = self._series_carry.groupBy("_scope", "_e", "windowtime").agg(
-            F.max_by("avg_end", "_b").alias("last_avg")
-        )
-        return ScanState(keys=keys, scopes=scopes, windows=windows, series=series)
+        return replace(state, windows=windows.where(F.col("window_start") + size > F.col("_clk") - grace).drop("_clk"))
