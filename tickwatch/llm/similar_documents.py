@@ -39,6 +39,8 @@ KEYS, HASHES = 40, 3
 SUBGROUP = 16
 #: Shingles of all sets that one task searches, and how many members of a divided group go to all its parts.
 PART_SHINGLES, SHARED = 8_000_000, 400
+#: A task holds so much of the table of sets in memory while writing it.
+ROW_GROUP_BYTES = 16 << 20
 #: Shingles are counted by so many leading bits of their hashes.
 COUNT_BITS = 20
 SKETCH_DDL = "n_shingles bigint, _set1 bigint, _set2 bigint, _keys array<bigint>, tokens binary"
@@ -236,7 +238,7 @@ def _links_by_rare_shingles(sets: DataFrame, percent: int, path: str) -> DataFra
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part_rows: int = 4000,
-                      broadcast_rows: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      broadcast_rows: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
 
     Two documents are linked when their sets of ``shingle`` consecutive words
@@ -254,7 +256,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
     path = work_dir(spark, "similar-documents")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
-    with_text_columns(rows, "text", SKETCH_DDL, lambda: _sketch(shingle)).drop("text").write.parquet(f"{path}/sketches")
+    with_text_columns(rows, "text", SKETCH_DDL, lambda: _sketch(shingle)).drop("text").write.option(
+        "parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
     # Documents with equal sets are one node, named by the smallest row.
@@ -263,17 +266,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, part
      .agg(F.min("row").alias("id"), F.min("doc_id").alias("least"), F.count("*").alias("times")).write.parquet(f"{path}/nodes"))
     nodes = spark.read.parquet(f"{path}/nodes")
 
+    def small(table: DataFrame) -> DataFrame:
+        """``table``, sent to every task if it has few rows, so that what it is joined with need not move."""
+        return F.broadcast(table) if table.limit(broadcast_rows + 1).count() <= broadcast_rows else table
+
     # Those that share a key meet in the group of the smallest node that has it.
     keys = (sketches.select(F.col("row").alias("id"), "n_shingles", "_keys").join(nodes.select("id"), "id", "left_semi")
             .select("id", "n_shingles", F.explode("_keys").alias("key")))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    keys.join(leaders, "key").select("leader", "id", "n_shingles").distinct().write.parquet(f"{path}/groups")
+    shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    shared.select("key", "leader").write.parquet(f"{path}/leaders")
+    keys.join(small(spark.read.parquet(f"{path}/leaders")), "key").select("leader", "id", "n_shingles").distinct().write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
     def with_sets(ids: DataFrame) -> DataFrame:
-        """``ids`` with the tokens; few rows go to every task, so that the sets need not move twice."""
-        few = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
-        return sketches.select(F.col("row").alias("id"), "tokens").join(F.broadcast(ids) if few else ids, "id")
+        """``ids`` with the tokens."""
+        return sketches.select(F.col("row").alias("id"), "tokens").join(small(ids), "id")
 
     parts = groups.groupBy("leader").agg(
         F.ceil(F.greatest(F.count("*") / part_rows, F.sum("n_shingles") / PART_SHINGLES)).alias("parts"),
