@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     kept only if no row of its group has one.
     """
     path = f"{work_dir(spark, 'one-of-each-group')}/rows"
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     groups = similar_documents(rows.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
