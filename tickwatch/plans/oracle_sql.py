@@ -334,7 +334,39 @@ FROM gaps WHERE start IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY entityname, exchange ORDER BY mark - start DESC, start) = 1"""
 
 
+QUOTE_TICK_COMPARISON_SQL = f"""WITH {_VALID},
+quotes AS (
+  SELECT q.snapshot_id, w.entityname, q.price.regularMarketTime AS quote_time, q.price.regularMarketPrice AS quote_price
+  FROM quote_snapshots q JOIN watchlist w ON q.symbol = w.symbol
+  WHERE w.active AND {_GOOD_FETCH.replace("price", "q.price")} AND NOT isnan(q.price.regularMarketPrice)
+), newest AS (
+  SELECT q.snapshot_id, max(struct_pack(t := a.lastupdatedate, s := a.seq, p := a.currentstockprice)) AS tick
+  FROM quotes q JOIN accepted a ON a.entityname = q.entityname AND a.lastupdatedate <= q.quote_time
+  GROUP BY q.snapshot_id
+)
+SELECT q.*, tick.t AS tick_time, tick.p AS tick_price,
+  CASE WHEN tick.p <> 0 THEN (quote_price - tick.p) / tick.p END AS difference
+FROM quotes q LEFT JOIN newest USING (snapshot_id)"""
+AVERAGE_BOARD_SQL = _GLOBAL + """, means AS (
+  SELECT entityname, windowtime, window_start,
+    CAST(sum(CAST(currentstockprice AS DECIMAL(20,9))) AS DOUBLE) / count(*) AS stockpriceavg
+  FROM counted GROUP BY ALL
+), hours AS (
+  SELECT DISTINCT m.entityname, m.windowtime, s.opens_at, s.closes_at
+  FROM means m JOIN watchlist w ON w.entityname = m.entityname AND w.active
+  JOIN trading_sessions s ON s.exchange = w.exchange
+), grid AS (
+  SELECT DISTINCT entityname, windowtime,
+    unnest(range(opens_at // (60 * windowtime) * (60 * windowtime), closes_at, 60 * windowtime)) AS window_start
+  FROM hours
+)
+SELECT g.entityname, g.windowtime, g.window_start, m.stockpriceavg, m.window_start AS source_window_start
+FROM grid g ASOF LEFT JOIN means m
+  ON m.entityname = g.entityname AND m.windowtime = g.windowtime AND m.window_start <= g.window_start"""
+
 ORACLES = {
+    "quote_tick_comparison": QUOTE_TICK_COMPARISON_SQL,
+    "average_board_job": AVERAGE_BOARD_SQL,
     "daily_price_bars": DAILY_PRICE_BARS_SQL,
     "alarm_rate_by_hour": ALARM_RATE_BY_HOUR_SQL,
     "alarm_outcome_job": ALARM_OUTCOMES_SQL,

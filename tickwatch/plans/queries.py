@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwatch.functions import messages
-from tickwatch.plans import follow_up, incremental, monitor, rekey, reports, store, wire as wire_plans
+from tickwatch.plans import boards, follow_up, incremental, monitor, rekey, reports, store, wire as wire_plans
 from tickwatch.schemas import WindowSpec
 from tickwatch.session import checkpoint_root, work_dir
 from tickwatch.sources import quotes, wire
@@ -427,6 +427,33 @@ def late_tick_correction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out.corrections)
 
 
+def quote_tick_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each watched quote beside the accepted tick valid at its quote time, to see whether both feeds agree."""
+    fetched = quotes.quote_ticks(read_table(spark, base_dir, "quote_snapshots"), read_table(spark, base_dir, "watchlist"))
+    return boards.quotes_beside_ticks(fetched, monitor.accepted_ticks(_materialized_scan(spark, base_dir)))
+
+
+def average_board_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Averages on an even grid over all trading hours, carried across windows without ticks; writes the board."""
+    path = f"{work_dir(spark, 'board')}/averages"
+    averages = monitor.window_average(_materialized_scan(spark, base_dir)).drop("last_seq")
+    board = boards.average_board(averages, read_table(spark, base_dir, "watchlist"),
+                                 read_table(spark, base_dir, "trading_sessions"))
+    board.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One price history per entity from ticks, topic messages and quotes; writes it and the unusable rows."""
+    root = work_dir(spark, "history")
+    messages_in, snapshots = (read_table(spark, base_dir, t) for t in ("tick_messages", "quote_snapshots"))
+    seen = boards.observations(read_table(spark, base_dir, "price_ticks"), messages_in, snapshots,
+                               read_table(spark, base_dir, "watchlist"))
+    boards.unusable_rows(seen, messages_in, snapshots).write.parquet(f"{root}/unusable")
+    boards.price_history(seen).write.parquet(f"{root}/prices")
+    return spark.read.parquet(f"{root}/prices")
+
+
 # ------------------------------------------------------------ single stages
 
 def tick_scan(spark: SparkSession, base_dir: str) -> DataFrame:
