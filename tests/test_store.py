@@ -6,6 +6,7 @@ import json
 import os
 
 from tickwatch.plans import queries, store
+from tickwatch.sources.releases import current_release
 from tickwatch.sources.tables import read_table
 
 STORE_SCHEMA = ("store_offset long, msg_key string, entityname string, currentstockprice double, "
@@ -76,9 +77,9 @@ def test_rerunning_an_upsert_changes_nothing(spark, data_dir, scratch):
     store.compact_store(spark, f"{base}/dedup_store.parquet", path)
     ticks = read_table(spark, base, "price_ticks")
     store.run_upsert(spark, path, ticks)
-    first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    first = sorted(tuple(r) for r in store.read_store(spark, path).collect())
     store.run_upsert(spark, path, ticks)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == first
+    assert sorted(tuple(r) for r in store.read_store(spark, path).collect()) == first
 
 
 def test_ascii_keys_match_the_json_writer(spark):
@@ -86,3 +87,25 @@ def test_ascii_keys_match_the_json_writer(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(store.json_string_ascii("n")).collect()]
     assert got == [None if n is None else json.dumps(n, ensure_ascii=True) for n in names]
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, data_dir, scratch):
+    path = f"{scratch}/store"
+    store.compact_store(spark, os.path.join(data_dir, "sf0.001", "dedup_store.parquet"), path)
+    before = current_release(spark, path).parts
+    rows = {r.msg_key: r for r in store.read_store(spark, path).collect()}
+    store.run_upsert(spark, path, spark.createDataFrame([(1, "made-up entity", 5.0, 77)], TICK_SCHEMA))
+    after = current_release(spark, path).parts
+    assert len([bucket for bucket in after if after[bucket] != before.get(bucket)]) == 1
+    new = {r.msg_key: r for r in store.read_store(spark, path).collect()}
+    assert new.pop('"made-up entity"').lastupdatedate == 77
+    values = store.STORE_COLUMNS
+    assert {k: [r[c] for c in values] for k, r in new.items()} == {k: [r[c] for c in values] for k, r in rows.items()}
+
+
+def test_an_empty_store_takes_ticks(spark, scratch):
+    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{scratch}/log")
+    store.compact_store(spark, f"{scratch}/log", f"{scratch}/store")
+    assert store.read_store(spark, f"{scratch}/store").count() == 0
+    store.run_upsert(spark, f"{scratch}/store", spark.createDataFrame([(1, "a", 5.0, 77)], TICK_SCHEMA))
+    assert [r.entityname for r in store.read_store(spark, f"{scratch}/store").collect()] == ["a"]

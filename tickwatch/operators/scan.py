@@ -194,7 +194,9 @@ class MonitorScan:
         n = F.count(F.lit(1))
         n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(n / F.lit(self.rows_per_bucket)))
         every = F.greatest(F.lit(1), F.ceil(n / F.lit(ORDER_SAMPLE)))
-        rates = base.agg(F.struct(every.alias("every"), (n_buckets * every / n).alias("buckets_per_order"))).scalar()
+        # Null without ticks, as when a run gets only replays.
+        per_order = F.try_divide(n_buckets * every, n)
+        rates = base.agg(F.struct(every.alias("every"), per_order.alias("buckets_per_order"))).scalar()
         sample = base.where(F.pmod(F.xxhash64("_o"), rates.getField("every")) == 0)
         found = sample.groupBy("_scope").agg(F.sort_array(F.collect_set("_o")).alias("_orders"))
         # The outermost thousandth on each side is left out; what lies beyond joins the first or last part.

@@ -40,6 +40,11 @@ def ticks_polled_before(ticks: DataFrame, day: dt.date) -> DataFrame:
     return ticks.where(F.col("polled_at") < start)
 
 
+def ticks_polled_from(ticks: DataFrame, day: dt.date) -> DataFrame:
+    start, _ = _day_bounds(day)
+    return ticks.where(F.col("polled_at") >= start)
+
+
 def state_path(state_root: str, day: dt.date) -> str:
     """Folder of the state saved at the end of ``day``."""
     return f"{state_root}/day={day.isoformat()}"

@@ -3,12 +3,12 @@
 ``monitor_scan`` builds the lazy plan; the ``*_rows`` functions return one
 output each; ``run_monitor_job`` writes all outputs of one pass the way a
 scheduled job would (rejects, deduplicated ticks, averages partitioned by
-window size, alarms), replacing earlier outputs so a rerun changes nothing.
+window size, alarms), which replace the earlier ones together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwatch.functions.expressions import is_valid_tick, tick_invalid_reason
 from tickwatch.operators.scan import MonitorScan, ScanState, price_total
 from tickwatch.schemas import TickLayout, WindowSpec
+from tickwatch.sources.releases import current_release, new_folder, publish
 from tickwatch.sources.tables import read_specs, read_table
 
 TICK_COLUMNS = ["seq", "entityname", "currentstockprice", "lastupdatedate"]
@@ -146,29 +147,39 @@ class MonitorOutputs:
 
 
 def run_monitor_job(spark: SparkSession, base_dir: str, out_dir: str, **options) -> MonitorOutputs:
-    """One pass of the whole job, writing every output under ``out_dir``.
+    """One pass of the whole job; its outputs become those of ``out_dir`` all at once.
 
     Invalid ticks go to ``rejects`` with a reason; accepted ticks to
     ``dedup`` (the dataset the averaging stage reads) and the last accepted
     tick per entity to ``store``; every average update to ``averages``,
     partitioned by window size; alarms to ``alarms``. Averages and alarms
-    come from one checkpointed pass. Each output is replaced as a whole, so
-    running the job again on the same input leaves the outputs unchanged.
+    come from one checkpointed pass. A run that fails leaves the outputs of
+    the last one in place (``latest_outputs``).
     """
-    out = MonitorOutputs(*(f"{out_dir}/{n}" for n in ("rejects", "dedup", "store", "averages", "alarms")))
+    last, folder = current_release(spark, out_dir), new_folder(out_dir)
+    out = MonitorOutputs(*(f"{folder}/{f.name}" for f in fields(MonitorOutputs)))
     ticks = read_table(spark, base_dir, "price_ticks")
-    invalid_ticks(ticks).write.mode("overwrite").parquet(out.rejects)
+    invalid_ticks(ticks).write.parquet(out.rejects)
     scan = monitor_scan(spark, base_dir, ticks=ticks, **options).materialize()
-    accepted_ticks(scan).write.mode("overwrite").parquet(out.dedup)
-    latest_tick(scan).write.mode("overwrite").parquet(out.store)
+    accepted_ticks(scan).write.parquet(out.dedup)
+    latest_tick(scan).write.parquet(out.store)
     # Both outputs come from one computation of the updates; a lost block is
     # recomputed from the checkpointed first pass.
     updates = scan.updates.persist()
     try:
         (scan.named(updates, ["_o", "_e", "windowtime", "window_start", "stockpriceavg"])
-         .write.mode("overwrite").partitionBy("windowtime").parquet(out.averages))
+         .write.partitionBy("windowtime").parquet(out.averages))
         (scan.named(updates.where("alarm"), ["_o", "_e", "windowtime", "deviation"])
-         .write.mode("overwrite").parquet(out.alarms))
+         .write.parquet(out.alarms))
     finally:
         updates.unpersist()
+    publish(spark, out_dir, last, asdict(out))
     return out
+
+
+def latest_outputs(spark: SparkSession, out_dir: str) -> MonitorOutputs:
+    """The outputs of the last run that finished."""
+    release = current_release(spark, out_dir)
+    if not release.number:
+        raise FileNotFoundError(f"no run has finished in {out_dir}")
+    return MonitorOutputs(**release.parts)

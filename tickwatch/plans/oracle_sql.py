@@ -384,6 +384,7 @@ ORACLES = {
     "dedup_stage_job": DEDUP_STAGE_SQL,
     "duplicate_flag": DUPLICATE_FLAG_SQL,
     "window_count_sum": WINDOW_COUNT_SUM_SQL,
+    "window_totals_job": WINDOW_COUNT_SUM_SQL,
     "window_average": WINDOW_AVERAGE_SQL,
     "latest_tick": LATEST_TICK_SQL,
     "latest_average": LATEST_AVERAGE_SQL,

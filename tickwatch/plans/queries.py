@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwatch.functions import messages
-from tickwatch.plans import boards, follow_up, incremental, monitor, rekey, reports, store, wire as wire_plans
+from tickwatch.plans import boards, follow_up, incremental, monitor, rekey, reports, store, window_totals, wire as wire_plans
 from tickwatch.schemas import WindowSpec
 from tickwatch.session import checkpoint_root, work_dir
 from tickwatch.sources import quotes, wire
@@ -100,6 +100,15 @@ def daily_incremental_alarm_job(spark: SparkSession, base_dir: str, day: dt.date
     return spark.read.parquet(out).select(*ALARM_COLUMNS)
 
 
+def window_totals_job(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAILY_RUN) -> DataFrame:
+    """Window counts and sums kept by two runs: one up to ``day``, and one that reads only the ticks from then on."""
+    root = work_dir(spark, "window_totals")
+    specs, ticks = read_specs(spark, base_dir), read_table(spark, base_dir, "price_ticks")
+    window_totals.add_ticks(spark, incremental.ticks_polled_before(ticks, day), specs, root)
+    window_totals.add_ticks(spark, incremental.ticks_polled_from(ticks, day), specs, root)
+    return window_totals.read_totals(spark, root)
+
+
 # ------------------------------------------------------------ stages
 
 def dedup_stage_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,20 +286,18 @@ def quote_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ store
 
 def dedup_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy the store log to a working folder and compact it there in place."""
-    path = f"{work_dir(spark, 'store')}/store"
-    read_table(spark, base_dir, "dedup_store").write.mode("overwrite").parquet(path)
-    store.compact_store(spark, path, path)
-    return spark.read.parquet(path).select("msg_key", "store_offset", "entityname", "currentstockprice",
-                                           "lastupdatedate")
+    """The store log compacted into a working store."""
+    root = f"{work_dir(spark, 'store')}/store"
+    store.compact_store(spark, table_path(base_dir, "dedup_store"), root)
+    return store.read_store(spark, root)
 
 
 def latest_tick_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start a working store from the store log, then upsert all price ticks into it."""
-    path = f"{work_dir(spark, 'store')}/store"
-    store.compact_store(spark, table_path(base_dir, "dedup_store"), path)
-    store.run_upsert(spark, path, read_table(spark, base_dir, "price_ticks"))
-    return spark.read.parquet(path).select(*store.STORE_COLUMNS)
+    root = f"{work_dir(spark, 'store')}/store"
+    store.compact_store(spark, table_path(base_dir, "dedup_store"), root)
+    store.run_upsert(spark, root, read_table(spark, base_dir, "price_ticks"))
+    return store.read_store(spark, root).select(*store.STORE_COLUMNS)
 
 
 # ------------------------------------------------------------ reports

@@ -14,8 +14,13 @@ from tickwatch.functions.expressions import json_string_ascii
 from tickwatch.operators.scan import MonitorScan, ScanState
 from tickwatch.plans.monitor import valid_ticks
 from tickwatch.schemas import SHIPPED_SPECS
+from tickwatch.sources.releases import current_release, new_folder, publish
 
 STORE_COLUMNS = ["msg_key", "entityname", "currentstockprice", "lastupdatedate"]
+STORE_SCHEMA = "msg_key string, store_offset long, entityname string, currentstockprice double, lastupdatedate long"
+
+# The written store is divided by a hash of the key; changing this number needs a new store.
+STORE_BUCKETS = 64
 
 
 def compacted_store(store: DataFrame) -> DataFrame:
@@ -28,15 +33,34 @@ def compacted_store(store: DataFrame) -> DataFrame:
         "msg_key", "r.store_offset", "r.entityname", "r.currentstockprice", "r.lastupdatedate")
 
 
-def compact_store(spark: SparkSession, source_path: str, store_path: str) -> str:
-    """Write the compacted store to ``store_path``; in place when the paths match.
+def _bucket(msg_key: F.Column | str) -> F.Column:
+    return F.pmod(F.xxhash64(msg_key), F.lit(STORE_BUCKETS)).cast("int")
 
-    The compacted rows are checkpointed first, so overwriting the folder that
-    was read is safe.
-    """
-    compacted = compacted_store(spark.read.parquet(source_path)).checkpoint()
-    compacted.write.mode("overwrite").parquet(store_path)
-    return store_path
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, root: str) -> dict[str, str]:
+    """Write ``rows`` by bucket into a new folder; returns the folder of each bucket that has rows."""
+    folder = new_folder(root)
+    rows.withColumn("bucket", _bucket("msg_key")).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    written = spark.read.schema("bucket int").parquet(folder).distinct().collect()
+    return {str(row.bucket): f"{folder}/bucket={row.bucket}" for row in written}
+
+
+def _read_buckets(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*folders)
+
+
+def compact_store(spark: SparkSession, source_path: str, root: str) -> None:
+    """Make the store at ``root`` hold the compacted rows of the log at ``source_path``."""
+    last = current_release(spark, root)
+    buckets = _write_buckets(spark, compacted_store(spark.read.parquet(source_path)), root)
+    publish(spark, root, last, buckets, removed=last.parts)
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store's rows, one per key; ``store_offset`` is null in buckets updated since the log was compacted."""
+    return _read_buckets(spark, list(current_release(spark, root).parts.values()))
 
 
 def _key_entity(msg_key: F.Column) -> F.Column:
@@ -86,17 +110,16 @@ def latest_tick_upsert(spark: SparkSession, store: DataFrame, ticks: DataFrame)
     return upsert_latest_ticks(prior, ticks)
 
 
-def run_upsert(spark: SparkSession, store_path: str, ticks: DataFrame) -> str:
-    """Update the store at ``store_path`` in place by key with ``ticks``.
+def run_upsert(spark: SparkSession, root: str, ticks: DataFrame) -> None:
+    """Update the store at ``root`` by key with ``ticks``.
 
-    The store may be an uncompacted log (with ``store_offset``) or an
-    earlier result of this job; the merged table replaces it.
+    Only the buckets that hold an entity of ``ticks`` are read and written anew.
     """
-    current = spark.read.parquet(store_path)
-    prior = compacted_store(current) if "store_offset" in current.columns else current
-    merged = upsert_latest_ticks(prior.select(*STORE_COLUMNS), ticks).checkpoint()
-    merged.write.mode("overwrite").parquet(store_path)
-    return store_path
+    last = current_release(spark, root)
+    entities = valid_ticks(ticks).select("entityname").distinct()
+    touched = entities.select(_bucket(json_string_ascii("entityname")).alias("bucket")).distinct().collect()
+    prior = _read_buckets(spark, [last.parts[str(r.bucket)] for r in touched if str(r.bucket) in last.parts])
+    publish(spark, root, last, _write_buckets(spark, upsert_latest_ticks(prior, ticks), root))
 
 
 def empty_scopes(spark: SparkSession) -> DataFrame:
