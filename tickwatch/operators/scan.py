@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tickwatch.functions.expressions import alarm_condition, relative_deviation
 from tickwatch.schemas import TIME_UNITS, TickLayout, WindowSpec
+from tickwatch.session import checkpoint_root
 
 UNBOUNDED = Window.unboundedPreceding
 # Order of a bucket's rows: totals of open windows, then each series' last average, then the ticks.
@@ -48,10 +49,11 @@ SUM_TYPE = T.DecimalType(38, 18)
 # which keeps partitions even.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
-# Bucket borders: about how many order values are sampled, and into how many
-# stretches of equal tick count each scope is cut before the cuts of equal width.
-ORDER_SAMPLE = 100_000
+# Bucket borders: into how many stretches of equal tick count each scope is cut
+# before the cuts of equal width, and the sketch's accuracy (ranks are off by at
+# most one part in this many).
 STRETCHES = 16
+SKETCH_ACCURACY = 10_000
 
 
 def _null(type_name: str) -> Column:
@@ -182,32 +184,34 @@ class MonitorScan:
         return base
 
     @cached_property
-    def _bucketed(self) -> DataFrame:
-        """Valid ticks with their bucket, a range of the order column.
+    def _borders(self) -> DataFrame:
+        """Per scope: ``knots`` that cut its orders into stretches with about as many
+        ticks each, and how many ``parts`` each stretch gets.
 
-        Knots at even ranks of a sample cut each scope's orders into stretches
-        with about as many ticks each, and every stretch is cut into parts of
-        equal width. So neither gaps nor outlying values fill a single bucket.
-        The sample is chosen by hash: the same ticks always get the same buckets.
+        A mergeable quantile sketch finds the knots in one pass. Sketches may
+        differ between runs over the same ticks, and all outputs of a scan must
+        use the same borders, so this small table is written once.
         """
-        base = self._base
-        n = F.count(F.lit(1))
-        n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(n / F.lit(self.rows_per_bucket)))
-        every = F.greatest(F.lit(1), F.ceil(n / F.lit(ORDER_SAMPLE)))
-        # Null without ticks, as when a run gets only replays.
-        per_order = F.try_divide(n_buckets * every, n)
-        rates = base.agg(F.struct(every.alias("every"), per_order.alias("buckets_per_order"))).scalar()
-        sample = base.where(F.pmod(F.xxhash64("_o"), rates.getField("every")) == 0)
-        found = sample.groupBy("_scope").agg(F.sort_array(F.collect_set("_o")).alias("_orders"))
         # The outermost thousandth on each side is left out; what lies beyond joins the first or last part.
         ranks = [0.001 + 0.998 * i / STRETCHES for i in range(STRETCHES + 1)]
-        cuts = found.select("_scope", F.struct(
-            F.array(*[F.get("_orders", F.floor((F.size("_orders") - 1) * F.lit(r)).cast("int")) for r in ranks])
-            .alias("knots"),
-            F.ceil(F.size("_orders") * rates.getField("buckets_per_order") / STRETCHES).alias("parts"),
-        ).alias("_cuts"))
+        found = self._base.groupBy("_scope").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("_o", ranks, SKETCH_ACCURACY).alias("knots"))
+        # One row per scope (topic partition).
+        total = F.sum("n").over(Window.partitionBy())
+        n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(total / F.lit(self.rows_per_bucket)))
+        parts = F.ceil(F.col("n") / total * n_buckets / STRETCHES)
+        checkpoint_root(self.ticks.sparkSession)
+        return found.select("_scope", F.struct("knots", parts.alias("parts")).alias("_cuts")).checkpoint()
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        """Valid ticks with their bucket, a range of the order column.
+
+        Every stretch between two knots is cut into parts of equal width, so
+        neither gaps nor outlying values fill a single bucket.
+        """
+        base, cuts = self._base, self._borders
         if self.layout.scope:
-            # One row per scope (topic partition); a scope too small for the sample is one bucket.
             cuts = cuts.withColumnRenamed("_scope", "_s")
             rows = base.join(F.broadcast(cuts), F.col("_scope").eqNullSafe(F.col("_s")), "left").drop("_s")
         else:
