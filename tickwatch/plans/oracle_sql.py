@@ -298,6 +298,17 @@ bars AS (
   SELECT *, lag(close_price) OVER (PARTITION BY entityname ORDER BY day) AS previous_close FROM bars
 )
 SELECT *, CASE WHEN previous_close <> 0 THEN (close_price - previous_close) / previous_close END AS change FROM prev"""
+CO_MOVING_ENTITIES_SQL = f"""WITH changes AS (
+  SELECT entityname, day, change FROM ({DAILY_PRICE_BARS_SQL}) WHERE isfinite(change)
+), pairs AS (
+  SELECT a.entityname, b.entityname AS other_entity, count(*) AS common_days,
+         round(corr(a.change, b.change), 9) AS correlation
+  FROM changes a JOIN changes b ON a.day = b.day AND a.entityname <> b.entityname
+  GROUP BY ALL HAVING count(*) >= 10 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+)
+SELECT entityname, row_number() OVER (PARTITION BY entityname ORDER BY correlation DESC, other_entity) AS rank,
+       other_entity, common_days, correlation
+FROM pairs QUALIFY rank <= 5"""
 ALARM_RATE_BY_HOUR_SQL = _GLOBAL + """SELECT windowtime, CAST(lastupdatedate % 86400 // 3600 AS INTEGER) AS hour,
   count(*) AS updates, count(*) FILTER (WHERE deviation >= tolerance) AS alarms,
   count(*) FILTER (WHERE deviation >= tolerance) / count(*) AS alarm_rate
@@ -368,6 +379,7 @@ ORACLES = {
     "quote_tick_comparison": QUOTE_TICK_COMPARISON_SQL,
     "average_board_job": AVERAGE_BOARD_SQL,
     "daily_price_bars": DAILY_PRICE_BARS_SQL,
+    "co_moving_entities": CO_MOVING_ENTITIES_SQL,
     "alarm_rate_by_hour": ALARM_RATE_BY_HOUR_SQL,
     "alarm_outcome_job": ALARM_OUTCOMES_SQL,
     "late_tick_correction_job": LATE_TICK_CORRECTION_SQL,

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwatch.functions import messages
-from tickwatch.plans import boards, follow_up, incremental, monitor, rekey, reports, store, window_totals, wire as wire_plans
+from tickwatch.plans import boards, co_movement, follow_up, incremental, monitor, rekey, reports, store, window_totals, wire as wire_plans
 from tickwatch.schemas import WindowSpec
 from tickwatch.session import checkpoint_root, work_dir
 from tickwatch.sources import quotes, wire
@@ -411,6 +411,11 @@ def daily_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return follow_up.price_bars(_scan(spark, base_dir))
 
 
+def co_moving_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity: the five others whose daily price changes correlate most with its own."""
+    return co_movement.co_moving_entities(follow_up.price_bars(_materialized_scan(spark, base_dir)))
+
+
 def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entity and exchange: the longest stretch of trading hours without an accepted tick."""
     return follow_up.longest_gaps(_scan(spark, base_dir), read_table(spark, base_dir, "watchlist"),
