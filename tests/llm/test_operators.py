@@ -171,6 +171,17 @@ def test_repeated_text_matches_brute_force(docs, texts, shard_bytes):
         assert r.kept == bytes(x for j, x in enumerate(b) if j not in gone) and r.n_bytes == len(b)
 
 
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 300])
+def test_repeated_text_of_rows_with_missing_and_repeated_ids(spark, shard_bytes):
+    a, b, c, d = (sentence(random.Random(i), 60) for i in range(4))
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, d), (5, d), (6, f"{b[:150]} end"), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(repr((r.doc_id, r.kept.decode())) for r in
+                   remove_repeated_text(table, length=100, shard_bytes=shard_bytes).collect())
+    assert found == sorted(map(repr, [(None, ""), (None, ""), (None, b[150:]), (5, c), (5, ""), (5, ""), (6, " end"),
+                                      (None, ""), (None, "")]))
+
+
 def test_no_suffix_array_exceeds_its_bound(spark, monkeypatch):
     rng = random.Random(8)
     passage = sentence(rng, 60)

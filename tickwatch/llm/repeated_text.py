@@ -149,13 +149,19 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
     A byte goes if a string of ``length`` bytes over it also starts anywhere
     else in the corpus, in the same document too; strings are judged on the
     input. ``kept`` is binary, since a border can fall inside a character.
-    Null and empty texts keep nothing. Ids must be unique. Other columns are
-    ignored. ``shard_bytes`` is about the text that one suffix array is made of.
+    Null and empty texts keep nothing. Every row is a document of its own, also
+    without an id or with another row's id. Other columns are ignored.
+    ``shard_bytes`` is about the text that one suffix array is made of.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "repeated-text")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    told_apart = rows.groupBy("id").count().where("count > 1 or id is null").isEmpty()
+    # Equal texts lose the same bytes. So rows that their ids don't tell apart get a key of id and text,
+    # and rows that share it share what is found.
+    rows = rows.withColumn("doc_id", F.col("id") if told_apart else F.xxhash64("id", "text"))
+    one_each = rows if told_apart else rows.dropDuplicates(["doc_id"])
 
     def cut(texts: pa.Array) -> list:
         data, offsets = utf8(texts)
@@ -188,7 +194,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
         """One text of each segment; a document's list is bounded by its length."""
         places = of.groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "content", "first.at", "first.n")).alias("places"))
         piece = F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("n") + length - 1)
-        return rows.join(places, "doc_id").select("doc_id", "text", F.inline("places")).withColumn("bytes", piece).drop("text")
+        return one_each.join(places, "doc_id").select("doc_id", "text", F.inline("places")).withColumn("bytes", piece).drop("text")
 
     few = differ.join(large, "anchor", "left_anti")
     n_shards = -(-(few.agg(F.sum(F.col("first.n") + length)).first()[0] or 0) // shard_bytes) or 1
@@ -214,6 +220,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, shard_bytes: int =
         starts = (windows.join(spark.read.parquet(f"{path}/repeated"), "hash").groupBy("doc_id")
                   .agg(F.sort_array(F.collect_list("start")).alias("starts")))
         spans = spans.union(starts.mapInArrow(_runs(length), "doc_id long, start long, end long"))
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = (spans if told_apart else spans.distinct()).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
-    return rows.join(spans, "doc_id", "left").mapInArrow(_cut_out, KEPT_DDL)
+    found = rows.join(spans, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "spans")
+    return found.mapInArrow(_cut_out, KEPT_DDL)
