@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwatch.functions.expressions import utc_day
 from tickwatch.operators.scan import MonitorScan, price_total
+from tickwatch.session import checkpoint_root
 
 WINDOW_KEY = ["entityname", "windowtime", "window_start"]
 
@@ -51,23 +52,28 @@ def alarm_outcomes(scan: MonitorScan) -> DataFrame:
 
     Alarms look forward among the ticks of their entity and hour; where that
     hour has none left, they take the first tick of the entity's next hour
-    that has one. So no task holds more than one hour of an entity.
+    that has one. Of ticks with equal times only the first to arrive can be an
+    outcome, so no task holds more than an hour's seconds and alarms of an entity.
     """
     tick = F.struct(F.col("_t").alias("time"), F.col("_o").alias("seq"), F.col("_p").alias("price"))
-    ticks = scan.accepted.select("_e", F.col("_t").alias("at"), F.col("_o").alias("order"), tick.alias("tick"))
+    ticks = scan.accepted.groupBy("_e", F.col("_t").alias("at")).agg(F.min(tick).alias("tick"))
+    # Written once, since the alarms are read twice and the averages behind them are the longest part.
+    checkpoint_root(scan.ticks.sparkSession)
     alarms = scan.updates.where("alarm").select(
         "_e", (F.col("_t") + OUTCOME_SECONDS).alias("at"),
         F.struct(F.col("_o").alias("seq"), "windowtime", (F.col("stockpriceavg") > F.col("previousavg")).alias("rising"),
                  F.col("_p").alias("price"), F.col("_t").alias("quote_time")).alias("alarm"),
-    )
-    # An alarm has no order, so it comes before the ticks of its own second.
+    ).checkpoint()
     rows = ticks.unionByName(alarms, allowMissingColumns=True).withColumn("hour", F.floor(F.col("at") / 3600))
-    by_hour = Window.partitionBy("_e").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    # Both windows run backwards in time: what lies ahead of a row is then what they have
+    # already seen, and each row is visited once.
+    hours_ahead = Window.partitionBy("_e").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     later = rows.groupBy("_e", "hour").agg(F.min("tick").alias("first")).select(
-        "_e", "hour", F.first("first", ignorenulls=True).over(by_hour).alias("later"))
-    ahead = Window.partitionBy("_e", "hour").orderBy("at", F.asc_nulls_first("order")) \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    found = rows.withColumn("next", F.first("tick", ignorenulls=True).over(ahead)).where("alarm is not null")
+        "_e", "hour", F.last("first", ignorenulls=True).over(hours_ahead).alias("later"))
+    # The tick of an alarm's own second counts as ahead of it.
+    ahead = Window.partitionBy("_e", "hour").orderBy(F.desc("at"), F.col("tick").isNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("next", F.last("tick", ignorenulls=True).over(ahead)).where("alarm is not null")
     outcome = F.coalesce("next", "later")
     return found.join(later, ["_e", "hour"]).select(
         "alarm.seq", F.col("_e").alias("entityname"), "alarm.windowtime", "alarm.rising", "alarm.price",
