@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tickwatch.operators import scan as scans
 from tickwatch.operators.scan import MonitorScan
 from tickwatch.plans import follow_up
 from tickwatch.schemas import WindowSpec
@@ -32,3 +35,15 @@ def test_outcome_of_every_alarm_without_looking_through_all_later_rows(spark):
         time, _, price = min(later, default=(None, None, None))
         assert (r.outcome_time, r.outcome_price) == (time, price)
     assert {r.outcome_time is None for r in rows} == {True, False}
+
+
+@pytest.mark.parametrize("written", [True, False])
+def test_more_ticks_get_more_partitions_and_the_same_rows(spark, monkeypatch, written):
+    ticks = made_up_ticks(spark)
+    expected = sorted(MonitorScan(ticks, SPECS).average_rows().collect())
+    monkeypatch.setattr(scans, "ROWS_PER_PARTITION", 50)
+    scan = MonitorScan(ticks, SPECS, rows_per_bucket=100)
+    if written:
+        scan.materialize()
+    assert scan.partitions == 12 and f", {scan.partitions})" in plan(scan.updates)
+    assert sorted(scan.average_rows().collect()) == expected

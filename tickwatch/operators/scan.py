@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tickwatch.functions.expressions import alarm_condition, relative_deviation
 from tickwatch.schemas import TIME_UNITS, TickLayout, WindowSpec
-from tickwatch.session import checkpoint_root
+from tickwatch.session import checkpoint_root, work_dir
 
 UNBOUNDED = Window.unboundedPreceding
 # Order of a bucket's rows: totals of open windows, then each series' last average, then the ticks.
@@ -48,6 +48,9 @@ SUM_TYPE = T.DecimalType(38, 18)
 # Average number of ticks per bucket. Many buckets share one shuffle partition,
 # which keeps partitions even.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Average number of ticks per shuffle partition. Larger inputs get more
+# partitions, so the memory of a task does not grow with the input.
+ROWS_PER_PARTITION = 250_000
 
 # Bucket borders: into how many stretches of equal tick count each scope is cut
 # before the cuts of equal width, and the sketch's accuracy (ranks are off by at
@@ -137,10 +140,8 @@ class MonitorScan:
         self._materialized = False
         self.rows_per_bucket = rows_per_bucket
         spark = ticks.sparkSession
-        # Ticks and carry rows are hash-partitioned by (scope, bucket) into this
-        # many partitions, once; every later window reuses that partitioning.
-        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.min_buckets = min_buckets or 2 * self.partitions
+        self.min_partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.min_buckets = min_buckets or 2 * self.min_partitions
 
     # ------------------------------------------------------------------ input
 
@@ -201,7 +202,13 @@ class MonitorScan:
         n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(total / F.lit(self.rows_per_bucket)))
         parts = F.ceil(F.col("n") / total * n_buckets / STRETCHES)
         checkpoint_root(self.ticks.sparkSession)
-        return found.select("_scope", F.struct("knots", parts.alias("parts")).alias("_cuts")).checkpoint()
+        return found.select("_scope", "n", F.struct("knots", parts.alias("parts")).alias("_cuts")).checkpoint()
+
+    @cached_property
+    def partitions(self) -> int:
+        """Into how many partitions ticks and carry rows are hashed; every later window reuses that partitioning."""
+        ticks = self._borders.agg(F.sum("n")).first()[0] or 0
+        return max(self.min_partitions, -(-ticks // ROWS_PER_PARTITION))
 
     @cached_property
     def _bucketed(self) -> DataFrame:
@@ -210,7 +217,7 @@ class MonitorScan:
         Every stretch between two knots is cut into parts of equal width, so
         neither gaps nor outlying values fill a single bucket.
         """
-        base, cuts = self._base, self._borders
+        base, cuts = self._base, self._borders.drop("n")
         if self.layout.scope:
             cuts = cuts.withColumnRenamed("_scope", "_s")
             rows = base.join(F.broadcast(cuts), F.col("_scope").eqNullSafe(F.col("_s")), "left").drop("_s")
@@ -227,6 +234,10 @@ class MonitorScan:
         return rows.withColumn("_b", F.coalesce(F.col("_stretch") * parts + part, F.lit(0)).cast("long")) \
             .drop("_cuts", "_stretch")
 
+    def _of_this_run(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of the saved state."""
+        return rows.where(F.col("_b") >= 0)
+
     # ---------------------------------------------------------- pass 1: dedup
 
     @cached_property
@@ -284,8 +295,8 @@ class MonitorScan:
             _null("long").alias("c_last"), _null("long").alias("c_kmax"), _null("long").alias("c_clock"),
         )
         carry = (
-            self._key_carry.where(F.col("_b") >= 0)
-            .join(self._bucket_carry.where(F.col("_b") >= 0), ["_scope", "_b"])
+            self._of_this_run(self._key_carry)
+            .join(self._of_this_run(self._bucket_carry), ["_scope", "_b"])
             .select(
                 "_scope", "_b", F.lit(CARRY).alias("_kind"), _null("long").alias("_o"), "_k",
                 _null("string").alias("_e"), _null("long").alias("_t"), _null("double").alias("_p"),
@@ -316,22 +327,20 @@ class MonitorScan:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        acc = self.flagged.where(~F.col("isduplicate"))
-        if self._materialized:
-            # A checkpoint forgets how its rows were partitioned; restore the
-            # (scope, bucket) partitioning once, before the fan-out triples the rows.
-            acc = acc.repartition(self.partitions, "_scope", "_b")
-        return acc
+        return self.flagged.where(~F.col("isduplicate"))
 
     def materialize(self) -> "MonitorScan":
-        """Checkpoint the first pass (flags and clocks of every valid tick).
+        """Write the first pass (flags and clocks of every valid tick) to the shared working folder.
 
-        The summaries and the second pass then read the checkpoint instead of
+        The summaries and the second pass then read what was written instead of
         recomputing the first pass, and the lineage of everything after it
         starts there. Call before using any later output.
         """
         if not self._materialized:
-            self.__dict__["flagged"] = self.flagged.checkpoint()
+            spark = self.ticks.sparkSession
+            path = work_dir(spark, "scan")
+            self.flagged.write.parquet(path)
+            self.__dict__["flagged"] = spark.read.schema(self.flagged.schema).parquet(path)
             self._materialized = True
         return self
 
@@ -362,10 +371,13 @@ class MonitorScan:
 
         The price is split into ``_pd``, summed exactly, and ``_pr``, summed as a double.
         """
+        return self._fan_out(self.accepted)
+
+    def _fan_out(self, accepted: DataFrame) -> DataFrame:
         clk = F.col("clock") if self.clock == "global" else F.col("kclock")
         exact = F.col("_p").try_cast(PRICE_TYPE)
         is_exact = F.coalesce(exact.cast("double") == F.col("_p"), F.lit(False))
-        rows = self.accepted.select(
+        rows = accepted.select(
             "*",
             F.when(is_exact, exact).otherwise(F.lit(0).cast(PRICE_TYPE)).alias("_pd"),
             F.when(is_exact, F.lit(0.0)).otherwise(F.col("_p")).alias("_pr"),
@@ -419,7 +431,7 @@ class MonitorScan:
     def _series_carry(self) -> DataFrame:
         """Per (scope, bucket, entity, size): the series' last average before the bucket."""
         ends = (
-            self._window_summary.where(F.col("_b") >= 0)
+            self._of_this_run(self._window_summary)
             .groupBy("_scope", "_b", "_e", "windowtime")
             .agg(F.max_by("cum_avg", "last_o").alias("avg_end"))
         )
@@ -439,21 +451,25 @@ class MonitorScan:
         Columns: _scope, _b, _o, _k, _e, _t, _p, windowtime, window_start,
         tolerance, stockpriceavg, previousavg, deviation, extras, alarm.
         """
-        ticks = self.counted.select(
+        # What was written has lost its partitioning. It is spread by entity too, which every window
+        # below allows, and before the fan-out multiplies the rows. Otherwise the ticks keep the
+        # partitioning of the first pass.
+        spread = ["_scope", "_b", "_e"] if self._materialized else ["_scope", "_b"]
+        accepted = self.accepted.repartition(self.partitions, *spread) if self._materialized else self.accepted
+        ticks = self._fan_out(accepted).where("counted").select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start",
             "tolerance", F.lit(1).cast("long").alias("_n"), F.col("_pd").cast(SUM_TYPE).alias("_pd"), "_pr",
             _null("double").alias("c_prev"), *self.layout.extras,
         )
         # Only a window that an earlier bucket began, and a series that it updated, need a carry row.
-        open_windows = self._window_summary.where("_b >= 0 and c_cnt is not null").select(
+        open_windows = self._of_this_run(self._window_summary).where("c_cnt is not null").select(
             "_scope", "_b", F.lit(CARRY).alias("_kind"), "_e", "windowtime", "window_start",
             F.col("c_cnt").alias("_n"), F.col("c_sum").alias("_pd"), F.col("c_rest").alias("_pr"))
-        last_averages = self._series_carry.where("_b >= 0 and c_prev is not null").select(
+        last_averages = self._of_this_run(self._series_carry).where("c_prev is not null").select(
             "_scope", "_b", F.lit(SERIES_CARRY).alias("_kind"), "_e", "windowtime", "c_prev")
         carry = open_windows.unionByName(last_averages, allowMissingColumns=True)
-        # The ticks keep the (scope, bucket) partitioning of the first pass, so
-        # with the carry rows partitioned the same way no tick row moves again.
-        rows = ticks.unionByName(carry.repartition(self.partitions, "_scope", "_b"), allowMissingColumns=True)
+        # With the carry rows partitioned like the ticks, no tick row moves again.
+        rows = ticks.unionByName(carry.repartition(self.partitions, *spread), allowMissingColumns=True)
         in_window = (Window.partitionBy("_scope", "_b", "_e", "windowtime", "window_start")
                      .orderBy("_kind", "_o").rowsBetween(UNBOUNDED, 0))
         total = price_total(F.sum("_pd").over(in_window), F.sum("_pr").over(in_window))
