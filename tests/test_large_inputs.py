@@ -37,6 +37,11 @@ def test_outcome_of_every_alarm_without_looking_through_all_later_rows(spark):
     assert {r.outcome_time is None for r in rows} == {True, False}
 
 
+def test_no_filter_works_out_the_bucket_of_every_tick(spark):
+    text = plan(MonitorScan(made_up_ticks(spark), SPECS).dedup_rows()).split("== Physical Plan ==")[1]
+    assert not [line for line in text.split("\n") if "Filter" in line and "knots" in line]
+
+
 @pytest.mark.parametrize("written", [True, False])
 def test_more_ticks_get_more_partitions_and_the_same_rows(spark, monkeypatch, written):
     ticks = made_up_ticks(spark)

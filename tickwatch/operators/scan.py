@@ -235,8 +235,12 @@ class MonitorScan:
             .drop("_cuts", "_stretch")
 
     def _of_this_run(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those of the saved state."""
-        return rows.where(F.col("_b") >= 0)
+        """``rows`` without those of the saved state.
+
+        Without a state there is no filter: Spark would move it down to the
+        ticks and work out each tick's bucket once more for it.
+        """
+        return rows if self.state is None else rows.where(F.col("_b") >= 0)
 
     # ---------------------------------------------------------- pass 1: dedup
 

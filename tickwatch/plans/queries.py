@@ -118,8 +118,9 @@ def dedup_stage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     monitor.invalid_ticks(ticks).write.mode("overwrite").parquet(f"{root}/rejects")
     scan = monitor.monitor_scan(spark, base_dir, ticks=ticks)
     monitor.accepted_ticks(scan).write.mode("overwrite").parquet(f"{root}/dedup")
-    monitor.latest_tick(scan).write.mode("overwrite").parquet(f"{root}/store")
-    return spark.read.parquet(f"{root}/dedup").select(*DEDUP_COLUMNS)
+    accepted = spark.read.parquet(f"{root}/dedup")
+    monitor.last_ticks(accepted).write.mode("overwrite").parquet(f"{root}/store")
+    return accepted.select(*DEDUP_COLUMNS)
 
 
 def duplicate_flag(spark: SparkSession, base_dir: str) -> DataFrame:
