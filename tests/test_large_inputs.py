@@ -6,7 +6,7 @@ import pytest
 
 from tickwatch.operators import scan as scans
 from tickwatch.operators.scan import MonitorScan
-from tickwatch.plans import follow_up
+from tickwatch.plans import boards, follow_up
 from tickwatch.schemas import WindowSpec
 
 SPECS = [WindowSpec(1, 0.0, 1), WindowSpec(5, 0.05, 5)]
@@ -52,3 +52,15 @@ def test_more_ticks_get_more_partitions_and_the_same_rows(spark, monkeypatch, wr
         scan.materialize()
     assert scan.partitions == 12 and f", {scan.partitions})" in plan(scan.updates)
     assert sorted(scan.average_rows().collect()) == expected
+
+
+def test_a_larger_board_gets_more_partitions_and_the_same_rows(spark, monkeypatch):
+    averages = spark.range(40).selectExpr(
+        "concat('e', id % 4) entityname", "5 windowtime", f"{START - START % 300} + id * 900 window_start", "id + 0.5D stockpriceavg")
+    listed = spark.range(4).selectExpr("concat('e', id) entityname", "'X' exchange", "true active")
+    sessions = spark.range(2).selectExpr("'X' exchange", f"{START} + id * 20000 opens_at", f"{START} + id * 20000 + 30000 closes_at")
+    expected = sorted(boards.average_board(averages, listed, sessions).collect(), key=str)
+    monkeypatch.setattr(boards, "WINDOWS_PER_PARTITION", 50)
+    board = boards.average_board(averages, listed, sessions)
+    assert "REPARTITION_BY_NUM" in plan(board) and ", 16)" in plan(board)
+    assert sorted(board.collect(), key=str) == expected and len(expected) > 600
