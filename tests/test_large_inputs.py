@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwatch.operators import scan as scans
 from tickwatch.operators.scan import MonitorScan
-from tickwatch.plans import boards, follow_up
+from tickwatch.plans import boards, follow_up, rekey
 from tickwatch.schemas import WindowSpec
 
 SPECS = [WindowSpec(1, 0.0, 1), WindowSpec(5, 0.05, 5)]
@@ -64,3 +65,19 @@ def test_a_larger_board_gets_more_partitions_and_the_same_rows(spark, monkeypatc
     board = boards.average_board(averages, listed, sessions)
     assert "REPARTITION_BY_NUM" in plan(board) and ", 16)" in plan(board)
     assert sorted(board.collect(), key=str) == expected and len(expected) > 600
+
+
+def test_messages_are_read_once_to_be_rekeyed(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(offset):
+        read.add(1)
+        return True
+
+    messages = spark.range(50).selectExpr(
+        "0 kpartition", "id koffset", "cast('\"a\"' as binary) msg_key", "timestamp_seconds(id) msg_timestamp",
+        """'{"entityname":"a","currentstockprice":1.5,"lastupdatedate":1770000000}' msg_value""")
+    out = rekey.run_rekey(spark, messages.where(seen.asNondeterministic()("koffset")), scratch)
+    assert spark.read.parquet(out.positions).count() == 50
+    assert read.value <= 100

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwatch.functions.expressions import json_string_ascii
+from tickwatch.session import checkpoint_root
 from tickwatch.sources import wire
 
 # Offsets have no gaps, so ranges of this many hold equally many messages.
@@ -60,10 +61,11 @@ def run_rekey(spark: SparkSession, messages: DataFrame, out_dir: str, partitions
     Messages keep the order in which their old partitions reached their time,
     so those of one old partition stay in order. A missing key is no fault here.
     """
+    checkpoint_root(spark)
     out = RekeyOutputs(f"{out_dir}/topic", f"{out_dir}/quarantine", f"{out_dir}/positions")
     decoded = wire.decode_messages(wire.distinct_messages(messages), need_key=False)
     timed = with_reached_time(decoded.select("kpartition", "koffset", "msg_timestamp", "msg_key", "msg_value",
-                                             "entityname", "reason"))
+                                             "entityname", "reason")).checkpoint()
     timed.where("reason is not null").select("kpartition", "koffset", "reason", "msg_timestamp", "msg_key", "msg_value") \
         .write.mode("overwrite").parquet(out.quarantine)
     keyed = timed.where("reason is null").select(
