@@ -123,7 +123,9 @@ def longest_gaps(scan: MonitorScan, watchlist: DataFrame, sessions: DataFrame) -
     Each session is taken on its own, so nights and weekends never count.
     Times are made distinct first, which bounds a session's rows by its seconds.
     """
-    times = scan.accepted.select(F.col("_e").alias("entityname"), F.col("_t").alias("at")).distinct()
+    # Written once, since both the entities and their quotes are read from it.
+    checkpoint_root(scan.ticks.sparkSession)
+    times = scan.accepted.select(F.col("_e").alias("entityname"), F.col("_t").alias("at")).distinct().checkpoint()
     listed = watchlist.where("active").select("entityname", "exchange").distinct()
     traded = times.select("entityname").distinct().join(listed, "entityname").join(sessions, "exchange").select(
         "entityname", "exchange", "session_id", "opens_at", "closes_at",
