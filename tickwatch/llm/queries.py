@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.benchmark_filter import contaminated, find_benchmark_text
-from tickwatch.llm.languages import fit_languages, tell_language
+from tickwatch.llm.languages import calibrated, judge_costs, language_costs, learn_languages
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.nearest_vectors import nearest_vectors
 from tickwatch.llm.packing import pack_documents, word_tokenizer
@@ -122,7 +122,9 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of those that are not held out."""
     docs = _table(spark, base_dir, "documents")
-    told = tell_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
+    model = learn_languages(docs.where(~held_out()))
+    costs = language_costs(docs.select("doc_id", "text", "lang"), model)
+    told = judge_costs(costs.drop("lang"), calibrated(model, costs.where(~held_out())))
     return told.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits", "rejected")
 
 
