@@ -81,3 +81,29 @@ def test_messages_are_read_once_to_be_rekeyed(spark, scratch):
     out = rekey.run_rekey(spark, messages.where(seen.asNondeterministic()("koffset")), scratch)
     assert spark.read.parquet(out.positions).count() == 50
     assert read.value <= 100
+
+
+@pytest.mark.parametrize("clock", ["global", "entity"])
+def test_only_busy_entities_are_summed_up_per_bucket(spark, monkeypatch, clock):
+    ticks = made_up_ticks(spark)
+    plain = MonitorScan(ticks, SPECS, clock=clock).materialize()
+    assert plain._window_summary.isEmpty()
+    monkeypatch.setattr(scans, "BUSY_ENTITY_ROWS", 100)
+    split = MonitorScan(ticks, SPECS, clock=clock).materialize()
+    assert {r._e for r in split._window_summary.collect()} == {"a"}
+    assert sorted(split.average_rows().collect()) == sorted(plain.average_rows().collect())
+    # The state that the earlier half leaves enters both kinds of entities.
+    state = MonitorScan(ticks.where("seq < 300"), SPECS, clock=clock).materialize().final_state().checkpointed()
+    later = MonitorScan(ticks, SPECS, clock=clock, state=state).materialize()
+    assert sorted(later.average_rows().collect()) == sorted(plain.average_rows().where("seq >= 300").collect())
+
+
+def test_a_few_copies_need_no_shuffle_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(scans, "COPY_RANKS", 20)
+    ticks = made_up_ticks(spark)
+    expected = sorted(MonitorScan(ticks, SPECS).dedup_rows().collect())
+    few = MonitorScan(ticks.union(ticks.where("seq % 50 = 0")), SPECS)
+    many = MonitorScan(ticks.union(ticks.where("seq = 70").withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("_")), SPECS)
+    for scan, combined in ((few, False), (many, True)):
+        assert ("Deduplicate" in plan(scan.flagged)) == combined
+        assert sorted(scan.dedup_rows().collect()) == expected

@@ -14,10 +14,13 @@ bucket and key, computed from small per-bucket summaries and unioned in front
 of the bucket's ticks. This is the two-level parallel prefix scan, written
 with aggregates, window functions and a single shuffle of the ticks by bucket.
 
+Once every tick has its clock, averages depend on the tick's entity alone. The
+second pass therefore keeps an entity's ticks together, and only the busiest
+entities stay cut into buckets and need carry rows.
+
 Saved state from an earlier run (a previous micro-batch or day) enters the
-same way, as bucket -1, and the state after the run is read off the same
-summaries, so incremental runs give exactly the rows of one pass over the
-whole history.
+same way, as bucket -1 or in front of the only bucket, so incremental runs give
+exactly the rows of one pass over the whole history.
 
 Prices are summed as decimals: the sum is then exact and associative, so the
 split into buckets and runs never changes an average. A price that the decimal
@@ -45,18 +48,21 @@ CARRY, SERIES_CARRY, TICK = 0, 1, 2
 PRICE_TYPE = T.DecimalType(28, 18)
 SUM_TYPE = T.DecimalType(38, 18)
 
-# Average number of ticks per bucket. Many buckets share one shuffle partition,
-# which keeps partitions even.
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Average number of ticks per bucket.
+DEFAULT_ROWS_PER_BUCKET = 500_000
 # Average number of ticks per shuffle partition. Larger inputs get more
 # partitions, so the memory of a task does not grow with the input.
 ROWS_PER_PARTITION = 250_000
+# An entity with more ticks than this stays cut into buckets in the second pass.
+BUSY_ENTITY_ROWS = 60_000
 
 # Bucket borders: into how many stretches of equal tick count each scope is cut
 # before the cuts of equal width, and the sketch's accuracy (ranks are off by at
 # most one part in this many).
 STRETCHES = 16
 SKETCH_ACCURACY = 10_000
+# Copies of one tick are many if they reach from one of this many even ranks to the next.
+COPY_RANKS = 1_000
 
 
 def _null(type_name: str) -> Column:
@@ -195,20 +201,33 @@ class MonitorScan:
         """
         # The outermost thousandth on each side is left out; what lies beyond joins the first or last part.
         ranks = [0.001 + 0.998 * i / STRETCHES for i in range(STRETCHES + 1)]
+        ranks += [i / COPY_RANKS for i in range(COPY_RANKS + 1)]
         found = self._base.groupBy("_scope").agg(
-            F.count(F.lit(1)).alias("n"), F.percentile_approx("_o", ranks, SKETCH_ACCURACY).alias("knots"))
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("_o", ranks, SKETCH_ACCURACY).alias("_ranked"))
+        even = F.slice("_ranked", STRETCHES + 2, COPY_RANKS + 1)
+        found = found.select("_scope", "n", F.slice("_ranked", 1, STRETCHES + 1).alias("knots"),
+                             (F.size(F.array_distinct(even)) <= COPY_RANKS).alias("many_copies"))
         # One row per scope (topic partition).
         total = F.sum("n").over(Window.partitionBy())
         n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(total / F.lit(self.rows_per_bucket)))
-        parts = F.ceil(F.col("n") / total * n_buckets / STRETCHES)
+        found = found.withColumn("parts", F.ceil(F.col("n") / total * n_buckets / STRETCHES))
+        # Buckets are numbered through all scopes, so that each has a number of its own.
+        earlier = Window.partitionBy().orderBy("_scope").rowsBetween(UNBOUNDED, -1)
+        first = F.coalesce(F.sum("parts").over(earlier) * STRETCHES, F.lit(0))
         checkpoint_root(self.ticks.sparkSession)
-        return found.select("_scope", "n", F.struct("knots", parts.alias("parts")).alias("_cuts")).checkpoint()
+        return found.select("_scope", "n", "many_copies", F.struct("knots", "parts", first.alias("first")).alias("_cuts")) \
+            .checkpoint()
+
+    @cached_property
+    def _size(self) -> tuple[int, int, bool]:
+        """How many ticks and buckets there are, and whether some tick has very many copies."""
+        found = self._borders.agg(F.sum("n"), F.sum("_cuts.parts") * STRETCHES, F.bool_or("many_copies")).first()
+        return found[0] or 0, found[1] or 1, bool(found[2])
 
     @cached_property
     def partitions(self) -> int:
-        """Into how many partitions ticks and carry rows are hashed; every later window reuses that partitioning."""
-        ticks = self._borders.agg(F.sum("n")).first()[0] or 0
-        return max(self.min_partitions, -(-ticks // ROWS_PER_PARTITION))
+        """Into how many partitions the second pass hashes ticks and carry rows; all its windows reuse that partitioning."""
+        return max(self.min_partitions, -(-self._size[0] // ROWS_PER_PARTITION))
 
     @cached_property
     def _bucketed(self) -> DataFrame:
@@ -217,7 +236,7 @@ class MonitorScan:
         Every stretch between two knots is cut into parts of equal width, so
         neither gaps nor outlying values fill a single bucket.
         """
-        base, cuts = self._base, self._borders.drop("n")
+        base, cuts = self._base, self._borders.select("_scope", "_cuts")
         if self.layout.scope:
             cuts = cuts.withColumnRenamed("_scope", "_s")
             rows = base.join(F.broadcast(cuts), F.col("_scope").eqNullSafe(F.col("_s")), "left").drop("_s")
@@ -231,7 +250,8 @@ class MonitorScan:
         high = F.get(knots, F.col("_stretch") + 1).cast("double")
         part = F.floor((F.col("_o").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * parts)
         part = F.greatest(F.lit(0), F.least(part, parts - 1))
-        return rows.withColumn("_b", F.coalesce(F.col("_stretch") * parts + part, F.lit(0)).cast("long")) \
+        bucket = F.col("_cuts.first") + F.col("_stretch") * parts + part
+        return rows.withColumn("_b", F.coalesce(bucket, F.lit(0)).cast("int")) \
             .drop("_cuts", "_stretch")
 
     def _of_this_run(self, rows: DataFrame) -> DataFrame:
@@ -252,7 +272,7 @@ class MonitorScan:
         )
         if self.state is not None:
             p1 = p1.unionByName(
-                self.state.keys.select("_scope", F.lit(-1).cast("long").alias("_b"), "_k", "last_t", "kmax")
+                self.state.keys.select("_scope", F.lit(-1).alias("_b"), "_k", "last_t", "kmax")
             )
         return p1
 
@@ -272,7 +292,9 @@ class MonitorScan:
         One row per bucket: this table grows with the number of buckets, not
         with the number of ticks.
         """
-        pb = self._key_summary.groupBy("_scope", "_b").agg(F.max("kmax").alias("bmax"))
+        pb = self._bucketed.groupBy("_scope", "_b").agg(F.max("_t").alias("bmax"))
+        if self.state is not None:
+            pb = pb.unionByName(self.state.scopes.select("_scope", F.lit(-1).alias("_b"), F.col("clock").alias("bmax")))
         wb = Window.partitionBy("_scope").orderBy("_b")
         return pb.select("_scope", "_b", F.max("bmax").over(wb.rowsBetween(UNBOUNDED, -1)).alias("c_clock"))
 
@@ -288,11 +310,13 @@ class MonitorScan:
         """
         extras = list(self.layout.extras)
         bucketed = self._bucketed
-        if self.combine_copies:
+        _, n_buckets, many_copies = self._size
+        if self.combine_copies and many_copies:
             # Copies (same scope and order) are combined before the ticks are
             # shuffled by bucket: the aggregate drops them map-side, so even a
             # group of copies holding a large share of the rows never lands in
-            # one task. The summaries aggregate map-side already.
+            # one task. A few copies are dropped within their bucket below, which
+            # saves a shuffle. The summaries aggregate map-side already.
             bucketed = bucketed.dropDuplicates(["_scope", "_o"])
         ticks = bucketed.select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", *extras,
@@ -300,7 +324,7 @@ class MonitorScan:
         )
         carry = (
             self._of_this_run(self._key_carry)
-            .join(self._of_this_run(self._bucket_carry), ["_scope", "_b"])
+            .join(F.broadcast(self._of_this_run(self._bucket_carry)), ["_scope", "_b"])  # One row per bucket.
             .select(
                 "_scope", "_b", F.lit(CARRY).alias("_kind"), _null("long").alias("_o"), "_k",
                 _null("string").alias("_e"), _null("long").alias("_t"), _null("double").alias("_p"),
@@ -308,7 +332,8 @@ class MonitorScan:
                 "c_last", "c_kmax", "c_clock",
             )
         )
-        rows = ticks.unionByName(carry).repartition(self.partitions, "_scope", "_b")
+        # By number and not by hash, so that no task gets several buckets while another has none.
+        rows = ticks.unionByName(carry).repartitionById(min(self.partitions, n_buckets), F.col("_b"))
         in_bucket = Window.partitionBy("_scope", "_b").orderBy("_kind", "_o")
         rows = rows.select(
             "*",
@@ -402,50 +427,67 @@ class MonitorScan:
 
     # ------------------------------------------------- pass 2: running means
 
+    @cached_property
+    def _busy(self) -> DataFrame:
+        """Entities with so many ticks that the second pass keeps them cut into buckets.
+
+        One row per ``BUSY_ENTITY_ROWS`` ticks at most.
+        """
+        limit = min(self.rows_per_bucket, BUSY_ENTITY_ROWS)
+        checkpoint_root(self.ticks.sparkSession)
+        return self.accepted.groupBy("_scope", "_e").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit) \
+            .select(F.col("_scope").alias("_bs"), F.col("_e").alias("_be")).checkpoint()
+
+    def _join_busy(self, rows: DataFrame, how: str) -> DataFrame:
+        same = F.col("_scope").eqNullSafe(F.col("_bs")) & F.col("_e").eqNullSafe(F.col("_be"))
+        return rows.join(F.broadcast(self._busy), same, how)
+
+    def _carried(self, sums: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """``sums`` of busy entities per bucket with their ``saved`` ones as bucket -1."""
+        if saved is None:
+            return sums
+        return sums.unionByName(self._join_busy(saved, "left_semi").withColumn("_b", F.lit(-1)), allowMissingColumns=True)
+
+    def _with_saved(self, carry: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """``carry`` and the ``saved`` rows of all other entities, which have one bucket."""
+        if saved is None:
+            return carry
+        return carry.unionByName(self._join_busy(saved, "left_anti").withColumn("_b", F.lit(0)))
+
     @cached_property
     def _window_summary(self) -> DataFrame:
-        """Per (scope, bucket, entity, size, window): count and price sum, and
+        """Per (scope, bucket, busy entity, size, window): count and price sum, and
         the totals of the window over all earlier buckets (null if there are none)."""
-        s2 = self.counted.groupBy("_scope", "_b", "_e", "windowtime", "window_start").agg(
+        counted = self._fan_out(self._join_busy(self.accepted, "left_semi")).where("counted")
+        sums = counted.groupBy("_scope", "_b", "_e", "windowtime", "window_start").agg(
             F.count(F.lit(1)).alias("cnt"),
             F.sum("_pd").cast(SUM_TYPE).alias("psum"),
             F.sum("_pr").alias("prest"),
             F.max("_o").alias("last_o"),
         )
-        if self.state is not None:
-            s2 = s2.unionByName(
-                self.state.windows.select(
-                    "_scope", F.lit(-1).cast("long").alias("_b"), "_e", "windowtime", "window_start",
-                    "cnt", F.col("psum").cast(SUM_TYPE).alias("psum"), "prest", _null("long").alias("last_o"),
-                )
-            )
+        sums = self._carried(sums, self.state and self.state.windows)
         ww = Window.partitionBy("_scope", "_e", "windowtime", "window_start").orderBy("_b")
         before, so_far = ww.rowsBetween(UNBOUNDED, -1), ww.rowsBetween(UNBOUNDED, 0)
-        return s2.select(
+        return sums.select(
             "*",
             F.sum("cnt").over(before).alias("c_cnt"),
             F.sum("psum").over(before).cast(SUM_TYPE).alias("c_sum"),
             F.sum("prest").over(before).alias("c_rest"),
-            F.sum("cnt").over(so_far).alias("cum_cnt"),
-            F.sum("psum").over(so_far).cast(SUM_TYPE).alias("cum_sum"),
-            F.sum("prest").over(so_far).alias("cum_rest"),
-        ).withColumn("cum_avg", price_total(F.col("cum_sum"), F.col("cum_rest")) / F.col("cum_cnt"))
+            (price_total(F.sum("psum").over(so_far).cast(SUM_TYPE), F.sum("prest").over(so_far))
+             / F.sum("cnt").over(so_far)).alias("cum_avg"),
+        )
 
     @cached_property
     def _series_carry(self) -> DataFrame:
-        """Per (scope, bucket, entity, size): the series' last average before the bucket."""
+        """Per (scope, bucket, busy entity, size): the series' last average before the bucket."""
         ends = (
             self._of_this_run(self._window_summary)
             .groupBy("_scope", "_b", "_e", "windowtime")
-            .agg(F.max_by("cum_avg", "last_o").alias("avg_end"))
+            .agg(F.max_by("cum_avg", "last_o").alias("last_avg"))
         )
-        if self.state is not None:
-            ends = ends.unionByName(
-                self.state.series.select("_scope", F.lit(-1).cast("long").alias("_b"), "_e", "windowtime",
-                                         F.col("last_avg").alias("avg_end"))
-            )
+        ends = self._carried(ends, self.state and self.state.series)
         we = Window.partitionBy("_scope", "_e", "windowtime").orderBy("_b")
-        return ends.select("*", F.lag("avg_end").over(we).alias("c_prev"))
+        return ends.select("*", F.lag("last_avg").over(we).alias("c_prev"))
 
     @cached_property
     def updates(self) -> DataFrame:
@@ -455,22 +497,28 @@ class MonitorScan:
         Columns: _scope, _b, _o, _k, _e, _t, _p, windowtime, window_start,
         tolerance, stockpriceavg, previousavg, deviation, extras, alarm.
         """
-        # What was written has lost its partitioning. It is spread by entity too, which every window
-        # below allows, and before the fan-out multiplies the rows. Otherwise the ticks keep the
-        # partitioning of the first pass.
-        spread = ["_scope", "_b", "_e"] if self._materialized else ["_scope", "_b"]
-        accepted = self.accepted.repartition(self.partitions, *spread) if self._materialized else self.accepted
+        # The ticks are spread before the fan-out multiplies the rows, and every window below allows it.
+        spread = ["_scope", "_b", "_e"]
+        bucket = F.when(F.col("_be").isNotNull(), F.col("_b")).otherwise(0)
+        accepted = self._join_busy(self.accepted, "left").withColumn("_b", bucket).drop("_bs", "_be") \
+            .repartition(self.partitions, *spread)
         ticks = self._fan_out(accepted).where("counted").select(
             "_scope", "_b", F.lit(TICK).alias("_kind"), "_o", "_k", "_e", "_t", "_p", "windowtime", "window_start",
             "tolerance", F.lit(1).cast("long").alias("_n"), F.col("_pd").cast(SUM_TYPE).alias("_pd"), "_pr",
             _null("double").alias("c_prev"), *self.layout.extras,
         )
         # Only a window that an earlier bucket began, and a series that it updated, need a carry row.
+        state = self.state
         open_windows = self._of_this_run(self._window_summary).where("c_cnt is not null").select(
-            "_scope", "_b", F.lit(CARRY).alias("_kind"), "_e", "windowtime", "window_start",
-            F.col("c_cnt").alias("_n"), F.col("c_sum").alias("_pd"), F.col("c_rest").alias("_pr"))
+            "_scope", "_b", "_e", "windowtime", "window_start", F.col("c_cnt").alias("cnt"), F.col("c_sum").alias("psum"),
+            F.col("c_rest").alias("prest"))
+        open_windows = self._with_saved(open_windows, state and state.windows).select(
+            "_scope", "_b", F.lit(CARRY).alias("_kind"), "_e", "windowtime", "window_start", F.col("cnt").alias("_n"),
+            F.col("psum").cast(SUM_TYPE).alias("_pd"), F.col("prest").alias("_pr"))
         last_averages = self._of_this_run(self._series_carry).where("c_prev is not null").select(
-            "_scope", "_b", F.lit(SERIES_CARRY).alias("_kind"), "_e", "windowtime", "c_prev")
+            "_scope", "_b", "_e", "windowtime", F.col("c_prev").alias("last_avg"))
+        last_averages = self._with_saved(last_averages, state and state.series).select(
+            "_scope", "_b", F.lit(SERIES_CARRY).alias("_kind"), "_e", "windowtime", F.col("last_avg").alias("c_prev"))
         carry = open_windows.unionByName(last_averages, allowMissingColumns=True)
         # With the carry rows partitioned like the ticks, no tick row moves again.
         rows = ticks.unionByName(carry.repartition(self.partitions, *spread), allowMissingColumns=True)
@@ -526,31 +574,40 @@ class MonitorScan:
         With ``changes_only`` keys, windows and series are those that this
         run's ticks touched; scopes are always complete.
         """
-        touched = (F.max("_b") >= 0) if changes_only else F.lit(True)
-
-        def kept(grouped: DataFrame) -> DataFrame:
-            return grouped.where("_touched").drop("_touched")
-
-        keys = kept(self._key_summary.groupBy("_scope", "_k").agg(
-            F.max_by("last_t", "_b").alias("last_t"), F.max("kmax").alias("kmax"), touched.alias("_touched")
-        ))
-        scopes = self._base.groupBy("_scope").agg(F.max("_t").alias("clock"), F.max("_o").alias("last_order"))
+        seen = self.flagged if self._materialized else self._base
+        keys = seen.groupBy("_scope", "_k").agg(F.max_by("_t", "_o").alias("last_t"), F.max("_t").alias("kmax"))
+        scopes = seen.groupBy("_scope").agg(F.max("_t").alias("clock"), F.max("_o").alias("last_order"))
+        series = self.updates.groupBy("_scope", "_e", "windowtime").agg(F.max_by("stockpriceavg", "_o").alias("last_avg"))
         if self.state is not None:
-            scopes = scopes.unionByName(self.state.scopes.select("_scope", "clock", "last_order"))
-            scopes = scopes.groupBy("_scope").agg(F.max("clock").alias("clock"), F.max("last_order").alias("last_order"))
-        windows = kept(self._window_summary.groupBy("_scope", "_e", "windowtime", "window_start").agg(
-            F.max_by(F.struct("cum_cnt", "cum_sum", "cum_rest"), "_b").alias("w"), touched.alias("_touched")
-        )).select("_scope", "_e", "windowtime", "window_start", F.col("w.cum_cnt").alias("cnt"),
-                  F.col("w.cum_sum").alias("psum"), F.col("w.cum_rest").alias("prest"))
-        series = kept(self._series_carry.groupBy("_scope", "_e", "windowtime").agg(
-            F.max_by("avg_end", "_b").alias("last_avg"), touched.alias("_touched")
-        ))
-        return self.without_closed_windows(ScanState(keys=keys, scopes=scopes, windows=windows, series=series))
+            keys = self._continued(keys, self.state.keys, ["_scope", "_k"], changes_only,
+                                   F.max_by("last_t", "_run").alias("last_t"), F.max("kmax").alias("kmax"))
+            scopes = self._continued(scopes, self.state.scopes, ["_scope"], False,
+                                     F.max("clock").alias("clock"), F.max("last_order").alias("last_order"))
+            series = self._continued(series, self.state.series, ["_scope", "_e", "windowtime"], changes_only,
+                                     F.max_by("last_avg", "_run").alias("last_avg"))
+        window = ["_scope", "_e", "windowtime", "window_start"]
+        totals = [F.sum("cnt").alias("cnt"), F.sum("psum").cast(SUM_TYPE).alias("psum"), F.sum("prest").alias("prest")]
+        state = ScanState(keys=keys, scopes=scopes, series=series, windows=self.counted.select(
+            *window, F.lit(1).cast("long").alias("cnt"), F.col("_pd").cast(SUM_TYPE).alias("psum"), F.col("_pr").alias("prest")))
+        # Most windows are closed by now and need no totals.
+        windows = self.without_closed_windows(state).windows.groupBy(*window).agg(*totals)
+        if self.state is not None:
+            before = self.without_closed_windows(replace(state, windows=self.state.windows)).windows
+            windows = self._continued(windows, before, window, changes_only, *totals)
+        return replace(state, windows=windows)
+
+    @staticmethod
+    def _continued(now: DataFrame, before: DataFrame, key: list[str], changes_only: bool, *values: Column) -> DataFrame:
+        """The saved rows ``before`` brought up to date with those of this run; ``_run`` is 1 for the latter."""
+        both = now.withColumn("_run", F.lit(1)).unionByName(before.withColumn("_run", F.lit(0)))
+        found = both.groupBy(*key).agg(*values, F.max("_run").alias("_run"))
+        return (found.where("_run = 1") if changes_only else found).drop("_run")
 
     def without_closed_windows(self, state: ScanState) -> ScanState:
         """``state`` without the windows that no later tick can be counted in: end <= clock - grace."""
         if self.clock == "global":
-            windows = state.windows.join(state.scopes.select("_scope", F.col("clock").alias("_clk")), "_scope")
+            # One row per scope.
+            windows = state.windows.join(F.broadcast(state.scopes.select("_scope", F.col("clock").alias("_clk"))), "_scope")
         else:
             clocks = state.keys.select("_scope", F.col("_k").alias("_e"), F.col("kmax").alias("_clk"))
             windows = state.windows.join(clocks, ["_scope", "_e"])
