@@ -31,3 +31,11 @@ def test_every_window_over_ticks_is_partitioned_by_bucket(spark, data_dir):
     for spec in specs:
         if "_o#" in spec:
             assert "_b#" in spec.split("_o#")[0], spec
+
+
+def test_last_ticks_and_averages_are_found_without_sorting(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    accepted = spark.read.parquet(os.path.join(folder, "price_ticks.parquet"))
+    scan = monitor.monitor_scan(spark, folder)
+    assert "SortAggregate" not in _plan(monitor.last_ticks(accepted))
+    assert "SortAggregate" not in _plan(monitor.latest_average(scan))
