@@ -48,3 +48,13 @@ def test_no_ticks_and_a_single_tick(spark):
     ticks = spark.range(1).selectExpr("5L seq", "'a' entityname", "1.0D currentstockprice", "id lastupdatedate")
     assert bucket_sizes(MonitorScan(ticks, SHIPPED_SPECS)) == [1]
     assert bucket_sizes(MonitorScan(ticks.where("seq > 5"), SHIPPED_SPECS)) == []
+
+
+def test_nights_without_ticks_leave_buckets_even(spark):
+    """Each day's ticks arrive within a hundredth of the day."""
+    ticks = spark.range(N).selectExpr(
+        "id div 2000 * 200000 + id % 2000 seq", "'a' entityname", "1.0D currentstockprice", "id lastupdatedate")
+    scan = MonitorScan(ticks, SHIPPED_SPECS, rows_per_bucket=500)
+    sizes = bucket_sizes(scan)
+    assert sum(sizes) == N and max(sizes) <= 600
+    check_order(scan)

@@ -56,10 +56,10 @@ ROWS_PER_PARTITION = 250_000
 # An entity with more ticks than this stays cut into buckets in the second pass.
 BUSY_ENTITY_ROWS = 60_000
 
-# Bucket borders: into how many stretches of equal tick count each scope is cut
-# before the cuts of equal width, and the sketch's accuracy (ranks are off by at
-# most one part in this many).
-STRETCHES = 16
+# Bucket borders: into how many stretches of equal tick count a scope is cut at
+# most, and the sketch's accuracy (ranks are off by at most one part in this
+# many). Only a scope with more buckets than that also gets cuts of equal width.
+STRETCHES = 1_000
 SKETCH_ACCURACY = 10_000
 # Copies of one tick are many if they reach from one of this many even ranks to the next.
 COPY_RANKS = 1_000
@@ -195,33 +195,38 @@ class MonitorScan:
         """Per scope: ``knots`` that cut its orders into stretches with about as many
         ticks each, and how many ``parts`` each stretch gets.
 
+        Ticks arrive in trading hours only, so cuts of equal width would leave
+        some buckets empty and fill others with several times their share.
         A mergeable quantile sketch finds the knots in one pass. Sketches may
         differ between runs over the same ticks, and all outputs of a scan must
         use the same borders, so this small table is written once.
         """
-        # The outermost thousandth on each side is left out; what lies beyond joins the first or last part.
-        ranks = [0.001 + 0.998 * i / STRETCHES for i in range(STRETCHES + 1)]
-        ranks += [i / COPY_RANKS for i in range(COPY_RANKS + 1)]
+        ranks = [i / STRETCHES for i in range(STRETCHES + 1)] + [i / COPY_RANKS for i in range(COPY_RANKS + 1)]
         found = self._base.groupBy("_scope").agg(
             F.count(F.lit(1)).alias("n"), F.percentile_approx("_o", ranks, SKETCH_ACCURACY).alias("_ranked"))
         even = F.slice("_ranked", STRETCHES + 2, COPY_RANKS + 1)
-        found = found.select("_scope", "n", F.slice("_ranked", 1, STRETCHES + 1).alias("knots"),
-                             (F.size(F.array_distinct(even)) <= COPY_RANKS).alias("many_copies"))
+        found = found.select("_scope", "n", "_ranked", (F.size(F.array_distinct(even)) <= COPY_RANKS).alias("many_copies"))
         # One row per scope (topic partition).
         total = F.sum("n").over(Window.partitionBy())
         n_buckets = F.greatest(F.lit(self.min_buckets), F.ceil(total / F.lit(self.rows_per_bucket)))
-        found = found.withColumn("parts", F.ceil(F.col("n") / total * n_buckets / STRETCHES))
+        found = found.withColumn("buckets", F.ceil(F.col("n") / total * n_buckets))
+        stretches = F.least("buckets", F.lit(STRETCHES))
+        knots = F.transform(F.sequence(F.lit(0).cast("long"), stretches),
+                            lambda i: F.get("_ranked", F.round(i * STRETCHES / stretches).cast("int")))
+        parts = F.ceil(F.col("buckets") / stretches)
+        found = found.select("_scope", "n", "many_copies", knots.alias("knots"), parts.alias("parts"),
+                             (stretches * parts).alias("buckets"))
         # Buckets are numbered through all scopes, so that each has a number of its own.
         earlier = Window.partitionBy().orderBy("_scope").rowsBetween(UNBOUNDED, -1)
-        first = F.coalesce(F.sum("parts").over(earlier) * STRETCHES, F.lit(0))
+        first = F.coalesce(F.sum("buckets").over(earlier), F.lit(0))
         checkpoint_root(self.ticks.sparkSession)
-        return found.select("_scope", "n", "many_copies", F.struct("knots", "parts", first.alias("first")).alias("_cuts")) \
+        return found.select("_scope", "n", "many_copies", "buckets", F.struct("knots", "parts", first.alias("first")).alias("_cuts")) \
             .checkpoint()
 
     @cached_property
     def _size(self) -> tuple[int, int, bool]:
         """How many ticks and buckets there are, and whether some tick has very many copies."""
-        found = self._borders.agg(F.sum("n"), F.sum("_cuts.parts") * STRETCHES, F.bool_or("many_copies")).first()
+        found = self._borders.agg(F.sum("n"), F.sum("buckets"), F.bool_or("many_copies")).first()
         return found[0] or 0, found[1] or 1, bool(found[2])
 
     @cached_property
@@ -233,8 +238,8 @@ class MonitorScan:
     def _bucketed(self) -> DataFrame:
         """Valid ticks with their bucket, a range of the order column.
 
-        Every stretch between two knots is cut into parts of equal width, so
-        neither gaps nor outlying values fill a single bucket.
+        The knots hold about as many ticks between them, so neither gaps nor
+        outlying values fill a single bucket.
         """
         base, cuts = self._base, self._borders.select("_scope", "_cuts")
         if self.layout.scope:
@@ -243,9 +248,11 @@ class MonitorScan:
         else:
             rows = base.withColumn("_cuts", cuts.select("_cuts").scalar())
         knots, parts = F.col("_cuts.knots"), F.col("_cuts.parts")
-        stretch = sum((F.when(F.col("_o") >= F.get(knots, F.lit(i)), 1).otherwise(0) for i in range(1, STRETCHES)),
-                      F.lit(0))
-        rows = rows.withColumn("_stretch", stretch)
+        # Binary search for the last knot at or before the tick; beyond the array's end there is none.
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(STRETCHES.bit_length()))])
+        last = F.reduce(steps, F.lit(0), lambda at, step:
+                        F.when(F.col("_o") >= F.get(knots, at + step), at + step).otherwise(at))
+        rows = rows.withColumn("_stretch", F.least(last, F.size(knots) - 2))
         low = F.get(knots, F.col("_stretch")).cast("double")
         high = F.get(knots, F.col("_stretch") + 1).cast("double")
         part = F.floor((F.col("_o").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * parts)
