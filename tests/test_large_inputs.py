@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,25 @@ def test_only_busy_entities_are_summed_up_per_bucket(spark, monkeypatch, clock):
     assert sorted(later.average_rows().collect()) == sorted(plain.average_rows().where("seq >= 300").collect())
 
 
+@pytest.mark.parametrize("clock", ["global", "entity"])
+def test_windows_within_a_piece_are_not_summed_up_ahead(spark, monkeypatch, clock):
+    ticks = made_up_ticks(spark)
+    expected = sorted(MonitorScan(ticks, SPECS, clock=clock).average_rows().collect())
+    monkeypatch.setattr(scans, "BUSY_ENTITY_ROWS", 100)
+    scan = MonitorScan(ticks, SPECS, clock=clock, min_buckets=12).materialize()
+    windows = scan.counted.where("_e = 'a'").select("windowtime", "window_start").distinct().count()
+    assert 0 < scan._window_summary.count() < windows / 2
+    assert sorted(scan.average_rows().collect()) == expected
+
+
+def test_usual_and_unusual_prices_are_summed_exactly_together(spark):
+    prices = [0.1, 0.2, 0.3, 0.1234567, 250000.25, 99999.999999, 1e-9, 0.7]
+    ticks = spark.createDataFrame([(i, "a", p, START + i) for i, p in enumerate(prices)],
+                                  "seq long, entityname string, currentstockprice double, lastupdatedate long")
+    found = [r.stockpriceavg for r in MonitorScan(ticks, [WindowSpec(60, 0.0, 60)]).average_rows().orderBy("seq").collect()]
+    assert found == [float(sum(Decimal(repr(p)) for p in prices[:n])) / n for n in range(1, len(prices) + 1)]
+
+
 def test_a_few_copies_need_no_shuffle_of_their_own(spark, monkeypatch):
     monkeypatch.setattr(scans, "COPY_RANKS", 20)
     ticks = made_up_ticks(spark)

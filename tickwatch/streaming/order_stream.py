@@ -26,14 +26,13 @@ def order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, specs: Seq
     last_orders = read_part(spark, paths.state, batch_id - 1, "orders")
     scan = MonitorScan(valid_ticks(batch), specs, state=state, **options).materialize()
     # The orders and the saved state come from one computation of the updates.
-    updates = scan.updates.persist()
-    moves = alarm_moves(scan).persist()
-    try:
-        alarm_orders(moves, last_orders).write.mode("overwrite").parquet(paths.batch_output("orders", batch_id))
-        save_state(scan, paths.state, batch_id)
-    finally:
-        moves.unpersist()
-        updates.unpersist()
+    with scan.kept_updates("_scope", "_b", "_o", "_e", "_p", "windowtime", "stockpriceavg", "previousavg", "alarm"):
+        moves = alarm_moves(scan).persist()
+        try:
+            alarm_orders(moves, last_orders).write.mode("overwrite").parquet(paths.batch_output("orders", batch_id))
+            save_state(scan, paths.state, batch_id)
+        finally:
+            moves.unpersist()
     written = spark.read.parquet(paths.batch_output("orders", batch_id))
     save_part(latest_orders(written), last_orders, paths.state, batch_id, "orders")
 
